@@ -29,6 +29,8 @@ def local_session(app: str = "tripmart", cores: int = 8, shuffle_partitions: int
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "16g")
+        # One machine lists partition folders faster itself than through a listing job.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

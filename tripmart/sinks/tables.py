@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_locks: dict[str, threading.Lock] = {}
+_locks: dict[str, threading.RLock] = {}
 _locks_guard = threading.Lock()
 
 
@@ -25,15 +25,20 @@ def single_writer(path: str) -> Iterator[None]:
     """Serialise writers of one table within this application (one writer per table at a time)."""
     key = path.rstrip("/")
     with _locks_guard:
-        lock = _locks.setdefault(key, threading.Lock())
+        lock = _locks.setdefault(key, threading.RLock())
     with lock:
         yield
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when there is none."""
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is none.
+
+    With ``schema`` the files are read with that schema (partition columns
+    included), so an existing but empty table reads as an empty DataFrame.
+    """
     try:
-        return spark.read.parquet(path)
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -44,15 +49,16 @@ def create_table_if_absent(
     spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Create an empty table with ``schema`` unless one exists; existing rows are kept."""
-    existing = read_table(spark, path)
+    existing = read_table(spark, path, schema)
     if existing is not None:
         return existing
-    empty = spark.createDataFrame([], schema)
-    writer = empty.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
+    with single_writer(path):
+        empty = spark.createDataFrame([], schema)
+        writer = empty.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
