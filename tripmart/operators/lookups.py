@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
+_size_checks: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The row count is taken first (one small job), so a lookup that grew past
-    the bound falls back to a shuffled join chosen by the planner instead of
-    overloading executor memory.
+    The row count is taken first (one small job, remembered per plan), so a
+    lookup that grew past the bound falls back to a shuffled join chosen by
+    the planner instead of overloading executor memory.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    if key not in _size_checks:
+        _size_checks[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _size_checks[key] else df
 
 
 def lookup_with_default(

@@ -21,7 +21,9 @@ _AMOUNTS_DEC = """
     AS payment_type_description
 """
 
-STG_YELLOW_TRIPDATA_SQL = f"""
+def stg_yellow_sql(extra: str = "") -> str:
+    """Staged yellow trips; ``extra`` adds select items (each starting with a comma)."""
+    return f"""
 SELECT
   CAST(trim(VendorID) AS INTEGER) AS vendorid,
   CAST(trim(RatecodeID) AS INTEGER) AS ratecodeid,
@@ -33,12 +35,16 @@ SELECT
   CAST(passenger_count AS INTEGER) AS passenger_count,
   CAST(trip_distance AS DECIMAL(18,4)) AS trip_distance,
   CAST(1 AS INTEGER) AS trip_type,
-  {_AMOUNTS_DEC.format(ehail="CAST(0 AS DECIMAL(18,4))")}
+  {_AMOUNTS_DEC.format(ehail="CAST(0 AS DECIMAL(18,4))")} {extra}
 FROM yellow_trips
 WHERE VendorID IS NOT NULL
 """
 
-STG_GREEN_TRIPDATA_SQL = f"""
+
+def stg_green_sql(extra: str = "") -> str:
+    """Staged green trips; ``extra`` adds select items (each starting with a comma)."""
+    return f"""
+
 SELECT
   CAST(trim(VendorID) AS INTEGER) AS vendorid,
   CAST(trim(RatecodeID) AS INTEGER) AS ratecodeid,
@@ -50,11 +56,15 @@ SELECT
   CAST(passenger_count AS INTEGER) AS passenger_count,
   CAST(trip_distance AS DECIMAL(18,4)) AS trip_distance,
   CAST(trip_type AS INTEGER) AS trip_type,
-  {_AMOUNTS_DEC.format(ehail="CAST(ehail_fee AS DECIMAL(18,4))")}
+  {_AMOUNTS_DEC.format(ehail="CAST(ehail_fee AS DECIMAL(18,4))")} {extra}
 FROM green_trips
 WHERE VendorID IS NOT NULL
 """
 
+
+STG_YELLOW_TRIPDATA_SQL = stg_yellow_sql()
+STG_GREEN_TRIPDATA_SQL = stg_green_sql()
+
 INT_TRIPS_UNION_SQL = f"""
 SELECT *, 'Green' AS service_type FROM ({STG_GREEN_TRIPDATA_SQL})
 UNION ALL
