@@ -19,7 +19,9 @@ from tripmart.plans.star_sql import _SENTINEL, stg_green_sql, stg_yellow_sql
 
 _MONTH = r"regexp_extract(filename, '(\d{4}-\d{2})', 1)"
 
-_KEYED = f"""
+def _keyed(month_expr: str = _MONTH) -> str:
+    """Staged rows of both services with trip_id and their run (file month by default)."""
+    return f"""
 SELECT
   md5(concat_ws('-',
     coalesce(CAST(vendorid AS VARCHAR), {_SENTINEL}),
@@ -31,9 +33,9 @@ SELECT
   trip_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee,
   improvement_surcharge, total_amount, coalesce(payment_type, 0) AS payment_type, file_month
 FROM (
-  SELECT *, 'Green' AS service_type FROM ({stg_green_sql(f", {_MONTH} AS file_month")})
+  SELECT *, 'Green' AS service_type FROM ({stg_green_sql(f", {month_expr} AS file_month")})
   UNION ALL
-  SELECT *, 'Yellow' AS service_type FROM ({stg_yellow_sql(f", {_MONTH} AS file_month")})
+  SELECT *, 'Yellow' AS service_type FROM ({stg_yellow_sql(f", {month_expr} AS file_month")})
 )
 """
 
@@ -64,12 +66,12 @@ LEFT JOIN taxi_zones dz ON t.dropoff_locationid = dz.LocationID
 """
 
 
-def _common(lookback_days: float) -> str:
+def _common(lookback_days: float, month_expr: str = _MONTH) -> str:
     return f"""
-keyed AS ({_KEYED}),
+keyed AS ({_keyed(month_expr)}),
 runs AS (
-  SELECT DISTINCT {_MONTH} AS m FROM yellow_trips
-  UNION SELECT DISTINCT {_MONTH} AS m FROM green_trips),
+  SELECT DISTINCT {month_expr} AS m FROM yellow_trips
+  UNION SELECT DISTINCT {month_expr} AS m FROM green_trips),
 marks AS (
   SELECT r.m,
     (SELECT max(k.pickup_datetime) FROM keyed k WHERE k.file_month < r.m) AS mark_before,
@@ -91,9 +93,10 @@ versions AS (
 """
 
 
-def maintained_fact_sql(lookback_days: float) -> str:
+def maintained_fact_sql(lookback_days: float, month_expr: str = _MONTH) -> str:
+    """The maintained fact; ``month_expr`` orders the runs (the file month by default)."""
     return f"""
-WITH {_common(lookback_days)}
+WITH {_common(lookback_days, month_expr)}
 {_fact("SELECT * FROM versions WHERE rn = 1")}
 """
 
