@@ -19,50 +19,51 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripmart.functions.casts import as_column
-from tripmart.functions.text import plain_number_text, timestamp_text
+from tripmart.functions.text import plain_number_sql, quoted, timestamp_text, timestamp_text_sql
 from tripmart.schemas import Layout
 
 # Text that stands for a null field inside a surrogate key.
 SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
 
 
-def _md5_of(parts: Sequence[Column], separator: str) -> Column:
+def _md5_sql(parts: Sequence[str], separator: str) -> str:
     # concat_ws skips nulls, so every part is coalesced to '' first.
-    return F.md5(F.concat_ws(separator, *[F.coalesce(p, F.lit("")) for p in parts]))
+    sep = separator.replace("'", "\\'")
+    return f"md5(concat_ws('{sep}', " + ", ".join(f"coalesce({p}, '')" for p in parts) + "))"
 
 
-def hex_fingerprint_parts(layout: Layout) -> list[Column]:
-    """The seven hashed fields as text: vendor, pickup, dropoff, both locations, fare, distance."""
+def hex_fingerprint_parts(layout: Layout) -> list[str]:
+    """The seven hashed fields as SQL text: vendor, pickup, dropoff, both locations, fare, distance."""
     return [
-        F.col("VendorID"),
-        timestamp_text(layout.pickup),
-        timestamp_text(layout.dropoff),
-        F.col("PULocationID"),
-        F.col("DOLocationID"),
-        plain_number_text("fare_amount"),
-        plain_number_text("trip_distance"),
+        quoted("VendorID"),
+        timestamp_text_sql(layout.pickup),
+        timestamp_text_sql(layout.dropoff),
+        quoted("PULocationID"),
+        quoted("DOLocationID"),
+        plain_number_sql("fare_amount"),
+        plain_number_sql("trip_distance"),
     ]
 
 
-def binary_digest_parts(layout: Layout) -> list[Column]:
-    """The five hashed fields of the cloud load: vendor, pickup, dropoff (with '+00'), both locations."""
+def binary_digest_parts(layout: Layout) -> list[str]:
+    """The five hashed fields of the cloud load as SQL text; timestamps carry '+00'."""
     return [
-        F.col("VendorID"),
-        timestamp_text(layout.pickup, "+00"),
-        timestamp_text(layout.dropoff, "+00"),
-        F.col("PULocationID"),
-        F.col("DOLocationID"),
+        quoted("VendorID"),
+        timestamp_text_sql(layout.pickup, "+00"),
+        timestamp_text_sql(layout.dropoff, "+00"),
+        quoted("PULocationID"),
+        quoted("DOLocationID"),
     ]
 
 
 def row_fingerprint_hex(layout: Layout, separator: str = "") -> Column:
     """Lower-case hex MD5 over the seven fields; null fields count as empty text."""
-    return _md5_of(hex_fingerprint_parts(layout), separator)
+    return F.expr(_md5_sql(hex_fingerprint_parts(layout), separator))
 
 
 def row_digest_binary(layout: Layout, separator: str = "") -> Column:
     """16-byte MD5 over the five fields; null fields count as empty text."""
-    return F.unhex(_md5_of(binary_digest_parts(layout), separator))
+    return F.expr(f"unhex({_md5_sql(binary_digest_parts(layout), separator)})")
 
 
 def surrogate_trip_id(

@@ -38,3 +38,27 @@ def timestamp_text(c: Column | str, suffix: str = "") -> Column:
     """
     text = F.substring(as_column(c).cast("timestamp_ntz").cast("string"), 1, 19)
     return F.concat(text, F.lit(suffix)) if suffix else text
+
+
+def quoted(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def plain_number_sql(name: str) -> str:
+    """SQL text of :func:`plain_number_text` for a named double column."""
+    c = quoted(name)
+    shown = f"CAST({c} AS STRING)"
+    expanded = (
+        f"regexp_replace(regexp_replace(CAST(try_cast({c} AS DECIMAL(38,18)) AS STRING), '0+$', ''), '[.]$', '')"
+    )
+    return (
+        f"CASE WHEN {c} IS NULL THEN NULL WHEN contains({shown}, 'E') THEN coalesce({expanded}, {shown}) "
+        f"ELSE regexp_replace({shown}, '[.]0$', '') END"
+    )
+
+
+def timestamp_text_sql(name: str, suffix: str = "") -> str:
+    """SQL text of :func:`timestamp_text` for a named timestamp column."""
+    text = f"substring(CAST(CAST({quoted(name)} AS TIMESTAMP_NTZ) AS STRING), 1, 19)"
+    return f"concat({text}, '{suffix}')" if suffix else text

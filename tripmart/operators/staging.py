@@ -15,7 +15,7 @@ def filter_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNotNull())
 
 
-def stage_trips(raw: DataFrame, layout: Layout) -> DataFrame:
+def stage_trips(raw: DataFrame, layout: Layout, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cast and rename a raw table of ``layout`` into the staged columns.
 
     Rows without a vendor are dropped; repeats are kept.  Text IDs become
@@ -45,7 +45,7 @@ def stage_trips(raw: DataFrame, layout: Layout) -> DataFrame:
             cols[a] = exact_decimal(a, dec)
     cols["payment_type"] = F.col("payment_type").cast("int")
     cols["payment_type_description"] = payment_type_description(F.col("payment_type"))
-    return src.select(*[cols[name].alias(name) for name in STAGED_COLUMNS])
+    return src.select(*[cols[name].alias(name) for name in STAGED_COLUMNS], *carry)
 
 
 def tag_source(df: DataFrame, service_type: str, column: str = "service_type") -> DataFrame:
