@@ -77,12 +77,28 @@ def _exact_scores(pairs: DataFrame, q_post: DataFrame, d_post: DataFrame) -> Dat
     return dots.select("prompt_id", "doc_id", (F.col("dot") / (F.col("qn") * F.col("dn"))).alias("score"))
 
 
+def _shared_term_scores(q_post: DataFrame, d_post: DataFrame) -> DataFrame:
+    """Exact cosine of every (question, document) pair sharing a term, in one join and one sum."""
+    q = q_post.select("prompt_id", "term", F.col("tf").alias("qtf"), F.col("norm").alias("qn"))
+    d = d_post.select("doc_id", "term", F.col("tf").alias("dtf"), F.col("norm").alias("dn"))
+    dots = q.join(d, "term").groupBy("prompt_id", "doc_id").agg(
+        F.sum(F.col("qtf") * F.col("dtf")).alias("dot"), F.first("qn").alias("qn"), F.first("dn").alias("dn")
+    )
+    return dots.select("prompt_id", "doc_id", (F.col("dot") / (F.col("qn") * F.col("dn"))).alias("score"))
+
+
 def top_k_documents(questions: DataFrame, documents: DataFrame, k: int = 3, per_term: int = 64) -> DataFrame:
     """For each question vector, its ``k`` best documents: (prompt_id, rank, doc_id, score).
 
     ``questions`` has (prompt_id, vector, norm); ``documents`` (doc_id, vector, norm).
     """
     spark = questions.sparkSession
+    # The vectors feed several jobs below; writing them once keeps texts from being tokenised again.
+    vectors = work_dir(spark, "retrieval_vectors")
+    questions.write.parquet(f"{vectors}/questions")
+    documents.write.parquet(f"{vectors}/documents")
+    questions = spark.read.parquet(f"{vectors}/questions")
+    documents = spark.read.parquet(f"{vectors}/documents")
     q_post = postings(questions, "prompt_id")
     d_post = postings(documents, "doc_id")
 
@@ -115,10 +131,7 @@ def top_k_documents(questions: DataFrame, documents: DataFrame, k: int = 3, per_
 
     # 4. every other question: exact scores over all documents sharing a term.
     rest_q = q_post.join(settled.select("prompt_id").distinct(), "prompt_id", "left_anti")
-    rest_pairs = rest_q.select("prompt_id", "term").join(d_post.select("term", "doc_id"), "term").select(
-        "prompt_id", "doc_id"
-    ).distinct()
-    rest = _rank(_exact_scores(rest_pairs, rest_q, d_post).where(F.col("score") > 0), k)
+    rest = _rank(_shared_term_scores(rest_q, d_post).where(F.col("score") > 0), k)
     positive = settled.unionByName(rest)
 
     # Questions with fewer than k positive scores: fill with the lowest-ID unmatched documents.
