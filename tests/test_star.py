@@ -60,3 +60,11 @@ def test_dedup_plan_limits_rows_before_the_shuffle(spark, small_dir, capsys):
     plan = capsys.readouterr().out
     assert "WindowGroupLimit" in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_published_views_answer_sql(spark, small_dir):
+    names = star.publish_views(spark, small_dir)
+    assert "fct_trips" in names
+    via_sql = spark.sql("SELECT service_type, count(*) AS n FROM fct_trips GROUP BY service_type")
+    via_df = star.fct_trips_plan(spark, small_dir).groupBy("service_type").count()
+    assert sorted(map(tuple, via_sql.collect())) == sorted(map(tuple, via_df.collect()))

@@ -145,3 +145,21 @@ def dedup_dropped_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("kept_dropoff_datetime"),
         F.col("kept_fare_amount"),
     )
+
+
+MODEL_VIEWS = {
+    "stg_yellow_tripdata": stg_yellow_tripdata,
+    "stg_green_tripdata": stg_green_tripdata,
+    "int_trips_union": int_trips_union,
+    "int_trips": int_trips,
+    "dim_zones": dim_zones,
+    "dim_vendors": dim_vendors,
+    "fct_trips": fct_trips_plan,
+}
+
+
+def publish_views(spark: SparkSession, sf_dir: str) -> list[str]:
+    """Register every model as a temporary view, so later SQL can query them by name."""
+    for name, build in MODEL_VIEWS.items():
+        build(spark, sf_dir).createOrReplaceTempView(name)
+    return list(MODEL_VIEWS)
