@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tripmart.functions.casts import strict_int
-from tripmart.functions.dates import calendar_date, file_month
+from tripmart.functions.dates import calendar_date, file_month, month_text
 from tripmart.functions.fingerprints import row_digest_binary, row_fingerprint_hex, surrogate_trip_id
 from tripmart.operators.merge import first_file_rows, flag_first_file_rows, insert_only_merge
 from tripmart.schemas import CLOUD_DECIMAL, DECIMAL, LAYOUTS, Layout, layout
@@ -35,6 +35,7 @@ LINEAGE_COMMENTS = {
     "unique_row_id": "Fingerprint of the row's identifying fields; the insert-only merge key",
     "filename": "Name of the monthly file the row was loaded from",
     "pickup_date": "Calendar day of the pickup; the table's partition",
+    "pickup_month": "Month of the pickup (yyyy-MM); the table's partition",
 }
 
 
@@ -90,23 +91,46 @@ def monthly_files(raw: DataFrame, first_month: str | None = None, last_month: st
 # --- database load ----------------------------------------------------------------------
 
 
+def month_pruning_filter(batch: DataFrame, column: str = "pickup_month") -> Column | None:
+    """Target rows that can share a fingerprint with ``batch``: its pickup months and the null month.
+
+    Equal fingerprints with non-null pickups mean equal pickup text (the
+    timestamp text has a fixed width after a numeric vendor code), so only the
+    batch's months and the null month are compared; a batch holding a null
+    pickup compares everything.
+    """
+    months = [r[column] for r in batch.select(column).distinct().collect()]  # at most one per calendar month
+    if any(m is None for m in months):
+        return None
+    return F.col(column).isin(months) | F.col(column).isNull()
+
+
 def load_file(rows: DataFrame, lay: Layout, target: str, staging: str) -> None:
     """Stage one file's rows (replacing the previous staging), fingerprint them, merge insert-only."""
     spark = rows.sparkSession
-    overwrite_table(with_hex_fingerprint(rows, lay), staging)
-    insert_only_merge(spark.read.parquet(staging), target, "unique_row_id")
+    shaped = with_hex_fingerprint(rows, lay).withColumn("pickup_month", month_text(lay.pickup))
+    overwrite_table(shaped, staging)
+    batch = spark.read.parquet(staging)
+    insert_only_merge(
+        batch, target, "unique_row_id", partition_by=["pickup_month"], target_filter=month_pruning_filter(batch)
+    )
 
 
 def load_months(
     spark: SparkSession, raw: DataFrame, lay: Layout, target: str, files: Sequence[str] | None = None
 ) -> DataFrame:
-    """Load ``raw``'s monthly files one at a time in name order into the raw table at ``target``."""
-    shaped = with_hex_fingerprint(raw, lay)
-    create_table_if_absent(spark, target, _schema_of(shaped, lay))
+    """Load ``raw``'s monthly files one at a time in name order into the raw table at ``target``.
+
+    The table is stored partitioned by pickup month so each merge reads only
+    the months the file touches; the returned rows carry the file columns only.
+    """
+    shaped = with_hex_fingerprint(raw, lay).withColumn("pickup_month", month_text(lay.pickup))
+    schema = _schema_of(shaped, lay)
+    create_table_if_absent(spark, target, schema, partition_by=["pickup_month"])
     staging = work_dir(spark, f"{lay.service}_staging")
     for name in files if files is not None else monthly_files(raw):
         load_file(raw.where(F.col("filename") == name), lay, target, staging)
-    return spark.read.parquet(target)
+    return spark.read.schema(schema).parquet(target).select(*[n for n in schema.fieldNames() if n != "pickup_month"])
 
 
 def load_month(spark: SparkSession, sf_dir: str, service: str = "yellow", target: str | None = None) -> DataFrame:
