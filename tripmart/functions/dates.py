@@ -11,13 +11,16 @@ from tripmart.functions.casts import as_column
 def duration_minutes(pickup: Column | str, dropoff: Column | str) -> Column:
     """Minute boundaries crossed between two wall-clock timestamps (bigint).
 
-    Both ends are truncated to the minute first, so 10:00:59 -> 10:01:01 is 1
-    and the reverse is -1.  On ``timestamp_ntz`` values there is no time zone,
-    so daylight-saving changes do not shift the count.
+    Counted from the calendar fields (days, hours, minutes), so 10:00:59 ->
+    10:01:01 is 1 and the reverse is -1.  Field arithmetic never passes
+    through the session time zone, so a wall-clock interval across a
+    daylight-saving change counts its face value (01:50 -> 02:10 is 20).
     """
-    start = F.date_trunc("minute", as_column(pickup))
-    end = F.date_trunc("minute", as_column(dropoff))
-    return F.timestamp_diff("MINUTE", start, end).cast("bigint")
+    start, end = as_column(pickup), as_column(dropoff)
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("bigint")
+    hours = (F.hour(end) - F.hour(start)).cast("bigint")
+    minutes = (F.minute(end) - F.minute(start)).cast("bigint")
+    return days * 1440 + hours * 60 + minutes
 
 
 def calendar_date(ts: Column | str) -> Column:
@@ -31,5 +34,5 @@ def file_month(filename: Column | str) -> Column:
 
 
 def month_text(ts: Column | str) -> Column:
-    """``yyyy-MM`` of a timestamp."""
-    return F.date_format(as_column(ts), "yyyy-MM")
+    """``yyyy-MM`` of a wall-clock timestamp, taken from its text (no time-zone conversion)."""
+    return F.substring(as_column(ts).cast("timestamp_ntz").cast("string"), 1, 7)
