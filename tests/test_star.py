@@ -22,6 +22,7 @@ CASES = [
     ("unmatched_zones", star.unmatched_zones, star_sql.UNMATCHED_ZONES_SQL),
     ("missing_vendor_dimension", star.missing_vendor_dimension, star_sql.MISSING_VENDOR_DIMENSION_SQL),
     ("dedup_dropped_rows", star.dedup_dropped_rows, star_sql.DEDUP_DROPPED_ROWS_SQL),
+    ("monthly_service_summary", star.monthly_service_summary, star_sql.MONTHLY_SERVICE_SUMMARY_SQL),
 ]
 
 

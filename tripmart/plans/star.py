@@ -163,3 +163,20 @@ def publish_views(spark: SparkSession, sf_dir: str) -> list[str]:
     for name, build in MODEL_VIEWS.items():
         build(spark, sf_dir).createOrReplaceTempView(name)
     return list(MODEL_VIEWS)
+
+
+def monthly_service_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per service and pickup month of the full fact: trips, revenue, mean duration, card share.
+
+    ``total_amount`` sums exactly as decimals; the mean duration and the share
+    of credit-card trips are doubles.  Rows without a pickup form their own
+    month (null).
+    """
+    fact = fct_trips_plan(spark, sf_dir)
+    month = F.substring(F.col("pickup_datetime").cast("string"), 1, 7)
+    return fact.groupBy("service_type", month.alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("total_amount"),
+        F.avg("trip_duration_minutes").alias("avg_duration_minutes"),
+        (F.count_if(F.col("payment_type") == 1) / F.count(F.lit(1))).alias("card_share"),
+    )

@@ -173,3 +173,10 @@ SELECT r.trip_id, r.service_type, r.dropoff_datetime, r.fare_amount,
 FROM r JOIN kept ON r.trip_id = kept.trip_id
 WHERE r.rn > 1
 """
+
+MONTHLY_SERVICE_SUMMARY_SQL = f"""
+SELECT service_type, strftime(pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS trips,
+  sum(total_amount) AS total_amount, avg(trip_duration_minutes) AS avg_duration_minutes,
+  count(*) FILTER (WHERE payment_type = 1) / count(*) AS card_share
+FROM ({FCT_TRIPS_SQL}) GROUP BY ALL
+"""
