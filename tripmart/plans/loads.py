@@ -71,7 +71,8 @@ def _comments(lay: Layout) -> dict[str, str]:
     return {**LINEAGE_COMMENTS, **{c.name: c.comment for c in lay.columns}}
 
 
-def _schema_of(df: DataFrame, lay: Layout) -> StructType:
+def described_schema(df: DataFrame, lay: Layout) -> StructType:
+    """``df``'s schema with each column's description as its comment."""
     comments = _comments(lay)
     return StructType(
         [StructField(f.name, f.dataType, True, {"comment": comments[f.name]} if f.name in comments else {}) for f in df.schema]
@@ -125,7 +126,7 @@ def load_months(
     the months the file touches; the returned rows carry the file columns only.
     """
     shaped = with_hex_fingerprint(raw, lay).withColumn("pickup_month", month_text(lay.pickup))
-    schema = _schema_of(shaped, lay)
+    schema = described_schema(shaped, lay)
     create_table_if_absent(spark, target, schema, partition_by=["pickup_month"])
     staging = work_dir(spark, f"{lay.service}_staging")
     for name in files if files is not None else monthly_files(raw):
@@ -179,7 +180,7 @@ def load_months_partitioned(
 ) -> DataFrame:
     """Cloud load of ``raw``'s files in name order into the day-partitioned table at ``target``."""
     shaped = with_binary_digest(raw, lay)
-    schema = _schema_of(shaped, lay)
+    schema = described_schema(shaped, lay)
     create_table_if_absent(spark, target, schema, partition_by=["pickup_date"])
     for name in files if files is not None else monthly_files(raw):
         month_path = replace_month_table(raw.where(F.col("filename") == name), lay, month_base, name)
@@ -246,11 +247,6 @@ def backfill_months(
     return spark.read.parquet(path)
 
 
-def _both_services(spark: SparkSession, sf_dir: str, shape) -> DataFrame:
-    parts = [shape(raw_trips(spark, sf_dir, s), lay).withColumn("service", F.lit(s)) for s, lay in LAYOUTS.items()]
-    return parts[0].unionByName(parts[1], allowMissingColumns=True)
-
-
 def load_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per service and monthly file: rows read, rows the insert-only load keeps, rows it skips."""
     out = []
