@@ -103,3 +103,19 @@ def test_fare_test_fails_zero_and_negative_only(spark):
     fact = spark.createDataFrame([("a", Decimal("-1")), ("b", Decimal("0")), ("c", None), ("d", Decimal("5"))],
                                  "trip_id string, fare_amount decimal(18,4)")
     assert sorted(r.trip_id for r in failing_fares(fact).collect()) == ["a", "b"]
+
+
+def test_high_water_mark_helpers(spark, tmp_path):
+    from tripmart.operators.merge import high_water_filter, high_water_mark, table_mark
+
+    rows = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 9),), (dt.datetime(2024, 1, 10),), (dt.datetime(2024, 1, 11),), (None,)],
+        "pickup_datetime timestamp_ntz",
+    )
+    mark = dt.datetime(2024, 1, 10)
+    assert [r[0] for r in high_water_filter(rows, mark).collect()] == [dt.datetime(2024, 1, 11)]
+    assert high_water_filter(rows, None).count() == 4
+    assert high_water_mark(rows) == dt.datetime(2024, 1, 11)
+    assert table_mark(spark, str(tmp_path / "absent")) is None
+    rows.write.parquet(str(tmp_path / "t"))
+    assert table_mark(spark, str(tmp_path / "t")) == dt.datetime(2024, 1, 11)

@@ -37,18 +37,6 @@ def field(v: Column, key: str) -> Column:
     return F.variant_get(v, _path(key), "variant")
 
 
-def field_text(v: Column, key: str, default: str | None) -> Column:
-    """A field as text: a string's own text, other values their JSON text.
-
-    An absent key gives ``default``; an explicit JSON null gives null.
-    """
-    value = field(v, key)
-    text = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string")).otherwise(
-        F.to_json(value)
-    )
-    return F.when(value.isNull(), F.lit(default).cast("string")).when(F.is_variant_null(value), None).otherwise(text)
-
-
 def records(v: Column, key: str) -> Column:
     """The array at ``key`` as an array of variants (null when absent or not an array)."""
     return F.try_variant_get(v, _path(key), "array<variant>")
