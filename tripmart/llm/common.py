@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.session import work_dir
 
@@ -106,3 +107,31 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     for c in columns:
         new[1:] |= c[1:] != c[:-1]
     return np.flatnonzero(new)
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """A 64-bit finaliser: spreads each input bit over the whole word."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """``base ** i`` modulo 2**64 for ``i < n``."""
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
+def unique_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``; of rows that repeat a ``doc_id``, the one whose text sorts first.
+
+    Only the ids are read to find out whether there are any.
+    """
+    docs = docs.select("doc_id", "text")
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return docs
+    return docs.where("doc_id is not null").groupBy("doc_id").agg(F.min("text").alias("text")).union(
+        docs.where("doc_id is null")
+    )
