@@ -31,7 +31,7 @@ PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequenc
 def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = piece_encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 << 20):
             ids, starts = encoder.encode(batch.column("text"), end_id)
             n = batch.num_rows
             columns = [
@@ -64,7 +64,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1) -
     bases = totals.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "ids"):
+        for batch in slices(batches, "ids", 4 << 20):
             width = batch.column("width")[0].as_py()
             places = np.frombuffer(batch.column("ids").buffers()[1], np.int32)
             places = places[batch.column("ids").offset :][: batch.num_rows + 1].astype(np.int64)

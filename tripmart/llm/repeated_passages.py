@@ -44,7 +44,7 @@ DIGIT = 24
 #: Windows that can have one anchor, and so the bytes before an anchor that they reach.
 REACH = DEPTH - DIGIT + 1
 #: Suffixes with one first digit that a single task may order; more are ordered by Spark.
-GROUP = 50_000
+GROUP = 10_000
 
 _SEED = np.random.default_rng(10)
 _BYTE = _SEED.integers(1, 1 << 63, 256, np.uint64)
@@ -66,7 +66,7 @@ def digits(data: np.ndarray) -> np.ndarray:
     return mixed(h[:-8] * step(8) + eight[16:])
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, part: int = 1 << 22) -> tuple[np.ndarray, ...]:
+def anchors(data: np.ndarray, offsets: np.ndarray, part: int = 1 << 20) -> tuple[np.ndarray, ...]:
     """The anchors of all windows within texts: document, place, bytes in reach on both sides, both digits."""
     found = []
     for start in range(0, max(0, len(data) - DEPTH + 1), part):
@@ -97,7 +97,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, part: int = 1 << 22) -> tuple
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each anchor.  Later repeats within a batch are known already and need not meet the others."""
-    for batch in slices(batches, "text", 4 << 20):
+    for batch in slices(batches, "text"):
         data, offsets = text_buffer(batch.column("text"))
         doc, at, left, right, digit, around = anchors(data, offsets)
         ids = batch.column("doc_id").to_numpy()[doc]
@@ -153,7 +153,7 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes in reach of each open anchor of a document."""
-    for batch in slices(batches, "text", 4 << 20):
+    for batch in slices(batches, "text"):
         data, offsets = text_buffer(batch.column("text"))
         counts = batch.column("places").value_lengths().to_numpy()
         place = batch.column("places").flatten()
@@ -190,8 +190,8 @@ def _order_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         digit = whole["digit"].to_numpy()
         begins = np.append(run_starts(digit), len(digit))
         start = 0
-        while start < len(digit):  # whole groups, about 20,000 suffixes at a time
-            stop = int(begins[max(np.searchsorted(begins, start + 20_000, side="right") - 1, np.searchsorted(begins, start) + 1)])
+        while start < len(digit):  # whole groups, about 5,000 suffixes at a time
+            stop = int(begins[max(np.searchsorted(begins, start + 5_000, side="right") - 1, np.searchsorted(begins, start) + 1)])
             rows = whole.slice(start, stop - start)
             start = stop
             hashes, exists = window_hashes(rows)
@@ -213,8 +213,8 @@ def _order_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, 5000):
-            rows = pa.Table.from_batches([batch.slice(start, 5000)])
+        for start in range(0, batch.num_rows, 2000):
+            rows = pa.Table.from_batches([batch.slice(start, 2000)])
             hashes, exists = window_hashes(rows)
             row, shift = np.nonzero(exists)
             low = rows["at"].to_numpy()[row] - (REACH - 1) + shift
@@ -256,7 +256,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", 8 << 20):
+    for batch in slices(batches, "text"):
         data, offsets = text_buffer(batch.column("text"))
         counts = batch.column("spans").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         found = batch.column("spans").flatten()

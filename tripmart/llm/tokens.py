@@ -72,7 +72,7 @@ def cuts(data: np.ndarray) -> np.ndarray:
 class PieceEncoder:
     """Encodes string columns; keeps the ids of up to ``2 * keep`` recent pieces."""
 
-    def __init__(self, path: str, keep: int = 450_000) -> None:
+    def __init__(self, path: str, keep: int = 300_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text in a document
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32

@@ -158,7 +158,7 @@ class Network:
         pooled = np.einsum("tn,tnh->nh", share, states)
         return pooled @ self.p["out"] + self.p["level"], share, pooled
 
-    def score(self, column: pa.Array, at_once: int = 4096) -> np.ndarray:
+    def score(self, column: pa.Array, at_once: int = 1024) -> np.ndarray:
         """The highest window score of each text."""
         words = split_words(column)
         vectors, _ = self.vectors(words)
@@ -301,7 +301,7 @@ def with_scores(docs: DataFrame, network: Network) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text"):
             score = shared.value.score(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score)], ["doc_id", "score"])
 
@@ -313,7 +313,7 @@ def without_toxic(docs: DataFrame, network: Network, threshold: float) -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text"):
             yield batch.filter(pa.array(shared.value.score(batch.column("text")) < threshold))
 
     return docs.mapInArrow(run, docs.schema)
