@@ -51,3 +51,22 @@ def assert_same_rows(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, co
             f"rows differ: spark {len(got)} vs duckdb {len(expected)}\nmissing: {missing}\nextra: {extra}"
         )
     return len(got)
+
+
+TABLES = [
+    "yellow_trips",
+    "green_trips",
+    "landed_lines",
+    "taxi_zones",
+    "payment_types",
+    "api_responses",
+    "knowledge_docs",
+    "chat_prompts",
+]
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con

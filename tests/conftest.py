@@ -9,17 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = [
-    "yellow_trips",
-    "green_trips",
-    "landed_lines",
-    "taxi_zones",
-    "payment_types",
-    "api_responses",
-    "knowledge_docs",
-    "chat_prompts",
-]
-
+from compare import duck_for
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -61,13 +51,6 @@ def odd_dir() -> str:
     return f"{data_root()}/odd"
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
     return duck_for(sf_dir)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.plans import loads, loads_sql, quality, quality_sql
 from tripmart.schemas import YELLOW
 
-from compare import assert_same_rows
-from conftest import duck_for
+from compare import assert_same_rows, duck_for
 
 ONE_PASS = [
     ("backfill_months", loads.backfill_months, loads_sql.BACKFILL_MONTHS_SQL),

@@ -7,13 +7,11 @@ import pytest
 from tripmart.operators.retrieval import term_vectors, top_k_documents
 from tripmart.plans import retrieval, retrieval_sql
 
-from compare import assert_same_rows
+from compare import assert_same_rows, duck_for
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_top_k_matches_brute_force(spark, request, folder):
-    from conftest import duck_for
-
     path = request.getfixturevalue(folder)
     assert_same_rows(retrieval.retrieve_top_k(spark, path), duck_for(path), retrieval_sql.RETRIEVE_TOP_K_SQL)
 

@@ -12,15 +12,27 @@ value, and a number keeps its JSON text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.casts import as_column
 
 
 def parse_body(body: Column | str) -> Column:
-    """The body as a variant; null when it is null or not valid JSON."""
-    return F.try_parse_json(as_column(body))
+    """The body as a variant; null when it is null or not exactly one JSON value.
+
+    The parser stops after the first value, so the body also has to parse as the only element of an array and as a
+    field's value: nothing can follow it in both.
+    """
+    text = as_column(body)
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    alone &= F.try_parse_json(F.concat(F.lit('{"b":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone, F.try_parse_json(text))
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let this session read JSON objects that repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def is_json_object(v: Column) -> Column:
@@ -43,9 +55,13 @@ def records(v: Column, key: str) -> Column:
 
 
 def record_maps(body: Column | str, key: str) -> Column:
-    """The array of objects at top-level ``key`` as ``array<map<string,string>>`` (field texts)."""
-    schema = f"struct<`{key}`: array<map<string,string>>>"
-    return F.from_json(as_column(body), schema)[key]
+    """The elements of the array at top-level ``key``, each as ``map<string,string>`` (field texts).
+
+    An element that is no object has no fields: its map is null.  The parser writes a fraction without needless
+    zeros at its end (2.00 as 2.0).
+    """
+    elements = F.from_json(as_column(body), f"struct<`{key}`: array<string>>")[key]
+    return F.transform(elements, lambda e: F.from_json(e, "map<string,string>"))
 
 
 def top_level_map(body: Column | str) -> Column:

@@ -10,25 +10,30 @@ from tripmart.functions.casts import as_column
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
-def plain_number_text(c: Column | str) -> Column:
-    """Shortest plain decimal text of a double: 7.0 -> '7', 0.5 -> '0.5', 1e7 -> '10000000'.
-
-    Spark prints doubles as ``7.0`` or ``1.0E7``; this drops a trailing ``.0``
-    and expands exponent forms through an exact decimal.  Negative zero keeps
-    its sign ('-0').  Null stays null.
-    """
-    c = as_column(c)
-    shown = c.cast("string")
-    expanded = F.regexp_replace(
-        F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ""
-    )
+def _plain_number(value: str) -> str:
+    """SQL text that renders the double ``value`` in plain decimal form, from its digits and exponent."""
+    shown = f"CAST({value} AS STRING)"
+    part = lambda k: f"regexp_extract({shown}, '^(-?)([0-9]+)[.]([0-9]+?)0*E(-?[0-9]+)$', {k})"
+    fraction = f"regexp_replace({part(3)}, '^0$', '')"
+    digits, power = f"concat({part(2)}, {fraction})", f"try_cast({part(4)} AS INT)"
     return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(shown.contains("E"), F.coalesce(expanded, shown))
-        .otherwise(F.regexp_replace(shown, r"\.0$", ""))
+        f"CASE WHEN {value} IS NULL THEN NULL "
+        f"WHEN NOT contains({shown}, 'E') THEN regexp_replace({shown}, '[.]0$', '') "
+        f"WHEN {power} < 0 THEN concat({part(1)}, '0.', repeat('0', -{power} - 1), {digits}) "
+        f"WHEN length({fraction}) <= {power} THEN concat({part(1)}, {digits}, repeat('0', {power} - length({fraction}))) "
+        f"ELSE concat({part(1)}, left({digits}, {power} + 1), '.', substring({digits}, {power} + 2)) END"
     )
 
 
+def plain_number_text(name: str) -> Column:
+    """Shortest plain decimal text of a double column: 7.0 -> '7', 0.5 -> '0.5', 1e20 -> '100000000000000000000'.
+
+    Every digit of the shortest form that Spark prints is kept, at any magnitude.  Negative zero keeps its
+    sign ('-0').  Null stays null.
+    """
+    return F.expr(plain_number_sql(name))
+
+
 def timestamp_text(c: Column | str, suffix: str = "") -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of a wall-clock timestamp, with an optional suffix such as '+00'.
 
@@ -46,16 +51,8 @@ def quoted(name: str) -> str:
 
 
 def plain_number_sql(name: str) -> str:
-    """SQL text of :func:`plain_number_text` for a named double column."""
-    c = quoted(name)
-    shown = f"CAST({c} AS STRING)"
-    expanded = (
-        f"regexp_replace(regexp_replace(CAST(try_cast({c} AS DECIMAL(38,18)) AS STRING), '0+$', ''), '[.]$', '')"
-    )
-    return (
-        f"CASE WHEN {c} IS NULL THEN NULL WHEN contains({shown}, 'E') THEN coalesce({expanded}, {shown}) "
-        f"ELSE regexp_replace({shown}, '[.]0$', '') END"
-    )
+    """SQL text of :func:`plain_number_text`."""
+    return _plain_number(quoted(name))
 
 
 def timestamp_text_sql(name: str, suffix: str = "") -> str:

@@ -1,30 +1,10 @@
-"""Joins against lookup tables, broadcast only after their size is checked."""
+"""Joins against lookup tables; the planner broadcasts them where their current size allows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are shipped to every task; bigger ones are shuffled.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-_size_checks: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The row count is taken first (one small job, remembered per plan), so a
-    lookup that grew past the bound falls back to a shuffled join chosen by
-    the planner instead of overloading executor memory.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _size_checks:
-        _size_checks[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _size_checks[key] else df
-
-
 def lookup_with_default(
     df: DataFrame,
     lookup: DataFrame,
@@ -34,16 +14,13 @@ def lookup_with_default(
     out_col: str,
     code_default: int = 0,
     value_default: str = "Unknown",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left-join a code lookup: a null code becomes ``code_default``; a missing label ``value_default``.
 
     The lookup must be unique on its code column (the payment lookup is), so
     the join never multiplies rows.
     """
-    small = bounded_broadcast(
-        lookup.select(F.col(lookup_code).alias("__code"), F.col(lookup_value).alias("__value")), max_rows
-    )
+    small = lookup.select(F.col(lookup_code).alias("__code"), F.col(lookup_value).alias("__value"))
     coded = df.withColumn(code_col, F.coalesce(F.col(code_col), F.lit(code_default)))
     joined = coded.join(small, coded[code_col] == small["__code"], "left")
     return joined.withColumn(out_col, F.coalesce(F.col("__value"), F.lit(value_default))).drop("__code", "__value")
@@ -55,7 +32,6 @@ def role_playing_join(
     dim_key: str,
     roles: dict[str, str],
     attributes: list[str],
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left-join one dimension once per role (for example pickup and dropoff zones).
 
@@ -63,7 +39,7 @@ def role_playing_join(
     each attribute arrives as ``{role}_{attribute}``.  Unmatched keys keep the
     row with null attributes; a key listed twice in the dimension doubles it.
     """
-    small = bounded_broadcast(dimension.select(dim_key, *attributes), max_rows)
+    small = dimension.select(dim_key, *attributes)
     out = df
     for role, fact_key in roles.items():
         side = small.select(

@@ -71,11 +71,16 @@ def high_water_mark(df: DataFrame, column: str = "pickup_datetime") -> dt.dateti
     return df.agg(F.max(column).alias("m")).first()["m"]
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A literal without time zone, so that comparing with it does not depend on the session's zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S.%f}'")
+
+
 def high_water_filter(df: DataFrame, mark, column: str = "pickup_datetime") -> DataFrame:
     """Rows strictly later than ``mark``; a null ``mark`` (empty target) keeps everything."""
     if mark is None:
         return df
-    return df.where(F.col(column) > F.lit(mark))
+    return df.where(F.col(column) > wall_clock(mark))
 
 
 def table_mark(spark: SparkSession, path: str, column: str = "pickup_datetime"):

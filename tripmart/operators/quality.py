@@ -43,22 +43,22 @@ def table_ddl(schema: StructType) -> str:
 
 
 def infer_column_types(df: DataFrame) -> DataFrame:
-    """Retype every column from its values: all integers -> bigint, all numbers -> double, else text.
+    """Retype every column from its values: all integers -> bigint, all numbers -> double, else text.  A column without values is text.
 
     One aggregation pass decides the type of every column; nulls do not vote.
     """
     checks = []
     for i, c in enumerate(df.columns):
         text = F.col(_quoted(c)).cast("string")
-        checks.append(F.min(F.when(text.isNull(), True).otherwise(text.try_cast("bigint").isNotNull())).alias(f"i{i}"))
-        checks.append(F.min(F.when(text.isNull(), True).otherwise(text.try_cast("double").isNotNull())).alias(f"d{i}"))
+        checks.append(F.min(F.when(text.isNotNull(), text.try_cast("bigint").isNotNull())).alias(f"i{i}"))
+        checks.append(F.min(F.when(text.isNotNull(), text.try_cast("double").isNotNull())).alias(f"d{i}"))
     verdict = df.agg(*checks).first()
     cols = []
     for i, c in enumerate(df.columns):
         text = F.col(_quoted(c)).cast("string")
-        if verdict[f"i{i}"] is not False:
+        if verdict[f"i{i}"]:
             cols.append(text.cast("bigint").alias(c))
-        elif verdict[f"d{i}"] is not False:
+        elif verdict[f"d{i}"]:
             cols.append(text.cast("double").alias(c))
         else:
             cols.append(text.alias(c))

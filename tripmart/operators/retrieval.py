@@ -35,7 +35,7 @@ BOUND_MARGIN = 1e-9
 
 def terms_of(text: Column) -> Column:
     """The text's terms: maximal runs of letters or digits, lower-cased."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
+    return F.transform(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0), F.lower)
 
 
 def term_vectors(df: DataFrame, id_col: str, text_col: str) -> DataFrame:

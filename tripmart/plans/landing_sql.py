@@ -20,7 +20,7 @@ SELECT path, arrived_at, line_no, line,
   len(string_split(line, ',')) AS n,
   {_UNQUOTE} AS v
 FROM landed_lines
-WHERE line_no > 1 AND trim(line) <> ''
+WHERE line_no > 1 AND line <> ''
 """
 
 
@@ -121,7 +121,7 @@ WITH p AS (SELECT min(path) AS path FROM landed_lines),
 d AS (SELECT l.path, min(l.arrived_at) AS arrived_at FROM landed_lines l JOIN p USING (path) GROUP BY l.path)
 SELECT line_no, string_split(line, ',') AS fields
 FROM landed_lines JOIN d USING (path, arrived_at)
-WHERE line_no > 1 AND trim(line) <> ''
+WHERE line_no > 1 AND line <> ''
 ORDER BY line_no LIMIT 100
 """
 

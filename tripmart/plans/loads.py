@@ -187,7 +187,7 @@ def load_months_partitioned(
         batch = spark.read.parquet(month_path).withColumn("pickup_date", calendar_date(lay.pickup))
         batch = with_comments(batch, _comments(lay))
         insert_only_merge(
-            batch.repartition("pickup_date"),
+            batch.hint("rebalance", "pickup_date"),
             target,
             "unique_row_id",
             partition_by=["pickup_date"],

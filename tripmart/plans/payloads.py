@@ -14,7 +14,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.json import is_json_object, map_text, parse_body, record_maps, records, top_level_map
+from tripmart.functions.json import (
+    allow_repeated_keys,
+    is_json_object,
+    map_text,
+    parse_body,
+    record_maps,
+    records,
+    top_level_map,
+)
 from tripmart.session import work_dir
 from tripmart.sinks.tables import overwrite_table
 from tripmart.sources.tables import read_source
@@ -25,6 +33,7 @@ DEFAULT_GREETING = "Hello! :)"
 
 
 def responses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    allow_repeated_keys(spark)
     return read_source(spark, sf_dir, "api_responses")
 
 
@@ -101,8 +110,10 @@ PRICE_UNIT_SCALE = 9
 
 def brand_price_groups(projected: DataFrame) -> DataFrame:
     """Per brand text (N/A and null separate): exact unscaled price sum and count of numeric prices."""
-    price = F.col("price").try_cast(f"decimal(20,{PRICE_UNIT_SCALE})")
-    units = (price * F.lit(10**PRICE_UNIT_SCALE)).cast("decimal(38,0)")
+    price = F.col("price").try_cast(f"decimal(38,{PRICE_UNIT_SCALE})")
+    lost = price.isNull() & F.col("price").try_cast("double").isNotNull() & ~F.col("price").rlike("(?i)nan|inf")
+    price = F.when(lost, F.raise_error(F.concat(F.lit("price is too large: "), "price"))).otherwise(price)
+    units = F.replace(price.cast("string"), F.lit(".")).cast("decimal(38,0)")
     return projected.groupBy("brand").agg(F.sum(units).alias("units"), F.count(price).alias("n"))
 
 

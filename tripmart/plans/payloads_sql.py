@@ -39,7 +39,7 @@ FROM ({_RECORDS})
 """
 
 BRAND_PRICE_REPORT_SQL = f"""
-WITH p AS (SELECT brand, TRY_CAST(price AS DECIMAL(20,9)) AS price FROM ({PROJECT_PRODUCTS_JSON_SQL})),
+WITH p AS (SELECT brand, TRY_CAST(price AS DECIMAL(38,9)) AS price FROM ({PROJECT_PRODUCTS_JSON_SQL})),
 g AS (
   SELECT brand, sum(CAST(price * 1000000000 AS HUGEINT)) AS units, count(price) AS n
   FROM p GROUP BY brand)

@@ -105,6 +105,12 @@ def extractive_stand_in(prompts: Sequence[str]) -> list[str]:
     return answers
 
 
+def restating_stand_in(prompts: Sequence[str]) -> list[str]:
+    """A stand-in chat model for prompts without context: it names what it was asked about."""
+    questions = [prompt.rpartition("\n\nQuestion: ")[2] for prompt in prompts]
+    return ["I have no notes about: " + ", ".join(dict.fromkeys(_WORD.findall(q.lower()))) for q in questions]
+
+
 def complete(prompts: DataFrame, completer: Completer) -> DataFrame:
     """(prompt_id, answer) for each (prompt_id, prompt) row, one model call per Arrow batch."""
 
@@ -136,7 +142,7 @@ def grounded_completion(
 def batch_completion(
     spark: SparkSession,
     sf_dir: str,
-    completer: Completer = extractive_stand_in,
+    completer: Completer = restating_stand_in,
     answers: str | None = None,
     default_system: str = DEFAULT_SYSTEM_MESSAGE,
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-_TERMS = r"regexp_extract_all(lower({col}), '[\p{{L}}\p{{N}}]+')"
+_TERMS = r"list_transform(regexp_extract_all({col}, '[\p{{L}}\p{{N}}]+'), lambda t: lower(t))"
 
 _SCORES = f"""
 WITH dt AS (SELECT doc_id, unnest({_TERMS.format(col="body")}) AS term FROM knowledge_docs),

@@ -39,6 +39,23 @@ def period_manifest(spark: SparkSession, first_month: str, last_month: str, serv
     )
 
 
+def checked_manifest(
+    spark: SparkSession, sf_dir: str, first_month: str = "2023-01", last_month: str = "2025-02", services=tuple(LAYOUTS)
+) -> DataFrame:
+    """The manifest with the archive to download and the rows that the raw tables hold of each file."""
+    names = period_manifest(spark, first_month, last_month, services)
+    held = None
+    for s in services:
+        counts = raw_trips(spark, sf_dir, s).groupBy("filename").agg(F.count(F.lit(1)).alias("rows"))
+        counts = counts.select(F.lit(s).alias("service"), F.col("filename").alias("file_name"), "rows")
+        held = counts if held is None else held.union(counts)
+    rows = F.coalesce("rows", F.lit(0))
+    return names.join(held, ["service", "file_name"], "left").select(
+        "service", F.col("month").alias("period"), "file_name", F.concat("file_name", F.lit(".gz")).alias("archive_name"),
+        "table_name", (rows > 0).alias("present"), rows.alias("rows"),
+    )
+
+
 def land_files(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Land every monthly file of both services as CSV in storage; one row per file with its size."""
     base = target or work_dir(spark, "landing")

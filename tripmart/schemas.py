@@ -52,22 +52,22 @@ def _c(name: str, kind: str, raw_type: str, comment: str) -> Column:
     return Column(name, kind, raw_type, comment)
 
 
-_VENDOR = "Code of the technology provider that sent the record"
-_RATE = "Final rate code in effect at the end of the trip"
-_FLAG = "Y when the record was held in vehicle memory before sending, else N"
-_PU = "Zone in which the meter was engaged"
-_DO = "Zone in which the meter was disengaged"
-_PAX = "Number of passengers, as entered by the driver"
-_DIST = "Elapsed trip distance in miles reported by the meter"
-_PAY = "Numeric code of how the passenger paid"
-_FARE = "Time-and-distance fare calculated by the meter"
-_EXTRA = "Miscellaneous extras and surcharges"
-_MTA = "MTA tax triggered by the metered rate in use"
-_TIP = "Tip amount; card tips only, cash tips are not included"
-_TOLLS = "Total amount of all tolls paid in trip"
-_IMPR = "Improvement surcharge assessed at the flag drop"
-_TOTAL = "Total amount charged to passengers, not including cash tips"
-_CONG = "Congestion surcharge for the trip"
+_VENDOR = "Which data vendor supplied this trip record, as a code"
+_RATE = "Tariff that priced the trip, as a code; 99 stands for an unknown one"
+_FLAG = "Y if the trip was uploaded later because the car was offline, otherwise N"
+_PU = "Taxi zone where the ride started (LocationID of the zone lookup)"
+_DO = "Taxi zone where the ride ended (LocationID of the zone lookup)"
+_PAX = "How many people rode along"
+_DIST = "Miles driven with the customer on board"
+_PAY = "Payment method, as a code of the payment lookup"
+_FARE = "Price of the ride itself in dollars, before surcharges, taxes and tips"
+_EXTRA = "Rush-hour, overnight and similar add-ons in dollars"
+_MTA = "Public transport tax in dollars"
+_TIP = "Gratuity in dollars, known for card payments only"
+_TOLLS = "Bridge and tunnel charges in dollars"
+_IMPR = "Flat fee per ride for taxi improvements, in dollars"
+_TOTAL = "Everything billed for the ride in dollars, cash gratuities aside"
+_CONG = "Fee in dollars for driving in the congested part of the city"
 
 YELLOW = Layout(
     service="yellow",
@@ -75,8 +75,8 @@ YELLOW = Layout(
     dropoff="tpep_dropoff_datetime",
     columns=(
         _c("VendorID", INTEGER, "string", _VENDOR),
-        _c("tpep_pickup_datetime", TIMESTAMP, "timestamp_ntz", "Date and time when the meter was engaged"),
-        _c("tpep_dropoff_datetime", TIMESTAMP, "timestamp_ntz", "Date and time when the meter was disengaged"),
+        _c("tpep_pickup_datetime", TIMESTAMP, "timestamp_ntz", "Local time at which the ride started"),
+        _c("tpep_dropoff_datetime", TIMESTAMP, "timestamp_ntz", "Local time at which the ride ended"),
         _c("passenger_count", INTEGER, "int", _PAX),
         _c("trip_distance", DECIMAL, "double", _DIST),
         _c("RatecodeID", INTEGER, "string", _RATE),
@@ -101,8 +101,8 @@ GREEN = Layout(
     dropoff="lpep_dropoff_datetime",
     columns=(
         _c("VendorID", INTEGER, "string", _VENDOR),
-        _c("lpep_pickup_datetime", TIMESTAMP, "timestamp_ntz", "Date and time when the meter was engaged"),
-        _c("lpep_dropoff_datetime", TIMESTAMP, "timestamp_ntz", "Date and time when the meter was disengaged"),
+        _c("lpep_pickup_datetime", TIMESTAMP, "timestamp_ntz", "Local time at which the ride started"),
+        _c("lpep_dropoff_datetime", TIMESTAMP, "timestamp_ntz", "Local time at which the ride ended"),
         _c("store_and_fwd_flag", TEXT, "string", _FLAG),
         _c("RatecodeID", INTEGER, "string", _RATE),
         _c("PULocationID", INTEGER, "string", _PU),
@@ -114,11 +114,11 @@ GREEN = Layout(
         _c("mta_tax", DECIMAL, "double", _MTA),
         _c("tip_amount", DECIMAL, "double", _TIP),
         _c("tolls_amount", DECIMAL, "double", _TOLLS),
-        _c("ehail_fee", DECIMAL, "double", "E-hail fee"),
+        _c("ehail_fee", DECIMAL, "double", "Booking fee in dollars for rides ordered by app"),
         _c("improvement_surcharge", DECIMAL, "double", _IMPR),
         _c("total_amount", DECIMAL, "double", _TOTAL),
         _c("payment_type", INTEGER, "int", _PAY),
-        _c("trip_type", INTEGER, "int", "1 street-hail, 2 dispatch"),
+        _c("trip_type", INTEGER, "int", "How the ride came about: 1 hailed on the street, 2 ordered ahead"),
         _c("congestion_surcharge", DECIMAL, "double", _CONG),
     ),
 )

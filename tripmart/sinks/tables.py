@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripmart.session import work_dir
+
 _locks: dict[str, threading.RLock] = {}
 _locks_guard = threading.Lock()
 
@@ -74,8 +76,16 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the table's contents with ``df`` in one job."""
+    """Replace the table's contents with ``df``.
+
+    Where a table exists, the new rows are computed in full before it is touched, so a failing job leaves it as it was.
+    """
     with single_writer(path):
+        spark = df.sparkSession
+        if read_table(spark, path) is not None:
+            draft = work_dir(spark, "draft")
+            df.write.parquet(draft)
+            df = spark.read.schema(df.schema).parquet(draft)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
