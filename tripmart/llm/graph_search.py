@@ -172,14 +172,15 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     Rows whose ``vec_id`` is null, and vectors that are null, all zero, or hold null or non-finite components take no
     part.  Equal vectors take one place in the graph and are told apart in the result.
     """
-    rows = vectors.select("vec_id", "embedding").where(sound() & F.col("vec_id").isNotNull())
+    asks = F.coalesce(queries, F.lit(False)).alias("asks")
+    rows = vectors.select("vec_id", "embedding", asks).where(sound() & F.col("vec_id").isNotNull())
     rows = saved(with_class(rows), "vectors")
     # Of equal vectors, only the k + 1 smallest ids can be among a query's nearest.
     place = F.row_number().over(Window.partitionBy("h1", "h2").orderBy("vec_id"))
     members = saved(rows.withColumn("place", place).where(F.col("place") <= k + 1), "vector-members")
     points = members.where("place = 1").select(F.col("vec_id").alias("id"), "embedding")
     shards = max(1, -(-points.count() // SHARD))
-    asked = rows.where(queries).select(F.col("vec_id").alias("id"), "embedding")
+    asked = rows.where("asks").select(F.col("vec_id").alias("id"), "embedding")
     dealt = points.select(F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), F.lit(False).alias("asks"), "id", "embedding")
     dealt = dealt.union(asked.select(F.explode(F.expr(f"sequence(0L, {shards - 1}L)")), F.lit(True), "id", "embedding"))
     kind = "query_id bigint, id bigint, near double"
