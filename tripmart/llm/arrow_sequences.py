@@ -141,7 +141,7 @@ def read_documents(spark: SparkSession, folder: str, files: DataFrame) -> DataFr
                 with store.open_input_file(f"{root}/{name}") as source:
                     yield from _documents(pa.ipc.open_file(source), base)
 
-    spread = bases.repartition(F.col("file"))
+    spread = bases.repartition(max(1, files.count()), "file")  # a fixed number, or the few small rows would share one task
     return spread.mapInArrow(read, "doc_id bigint, start bigint, ids binary")
 
 
