@@ -171,3 +171,55 @@ def crew_roster_sentences(
             "sentence"
         ),
     )
+
+
+# Numbers as JSON writes them, also inside text.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def catalogue(records: DataFrame) -> DataFrame:
+    """One row per product from (fetched_at, response_id, position, record): its latest record and price range."""
+
+    def text(key: str) -> Column:
+        return F.try_variant_get("record", f"$.{key}", "string")
+
+    def number(key: str, to: str) -> Column:
+        return F.when(text(key).rlike(NUMBER), F.trim(text(key)).try_cast(to))
+
+    exact_id = number("id", "decimal(38,9)")
+    parsed = records.where(is_json_object(F.col("record"))).select(
+        F.when(exact_id == F.floor(exact_id), exact_id.try_cast("bigint")).alias("product_id"),
+        F.struct("fetched_at", "response_id", "position").alias("at"),
+        F.struct(text("title").alias("title"), text("category").alias("category"), text("brand").alias("brand"),
+                 number("price", "double").alias("price")).alias("latest"),
+    )
+    per_product = parsed.where("product_id IS NOT NULL").groupBy("product_id").agg(
+        F.max_by("latest", "at").alias("latest"),
+        F.min("at.fetched_at").alias("first_seen"),
+        F.max("at.fetched_at").alias("last_seen"),
+        F.min("latest.price").alias("lowest_price"),
+        F.max("latest.price").alias("highest_price"),
+    )
+    return per_product.select("product_id", "latest.*", "first_seen", "last_seen", "lowest_price", "highest_price")
+
+
+def product_catalog(
+    spark: SparkSession, sf_dir: str, pages_target: str | None = None, target: str | None = None
+) -> DataFrame:
+    """The current product catalogue from all usable product pages, stored over the previous one.
+
+    The pages are written as JSON lines and read back as variants, so each value has the type of its own content.
+    """
+    pages = usable(responses(spark, sf_dir), "products")
+    lines = pages.select("response_id", F.col("fetched_at").cast("string").alias("fetched_at"), F.col("v").alias("page"))
+    pages_path = pages_target or work_dir(spark, "product_pages")
+    lines.select(F.to_json(F.struct("*"))).write.mode("overwrite").text(pages_path)
+    page = spark.read.option("singleVariantColumn", "line").json(pages_path)
+    records_read = page.select(
+        F.variant_get("line", "$.fetched_at", "string").cast("timestamp_ntz").alias("fetched_at"),
+        F.variant_get("line", "$.response_id", "bigint").alias("response_id"),
+        F.posexplode(records(F.variant_get("line", "$.page", "variant"), "products")).alias("position", "record"),
+    )
+    path = target or work_dir(spark, "product_catalog")
+    overwrite_table(catalogue(records_read), path)
+    return spark.read.parquet(path)

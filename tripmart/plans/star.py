@@ -84,10 +84,12 @@ def fare_amount_test(spark: SparkSession, sf_dir: str, fact: DataFrame | None =
     """Fact rows with a zero or negative fare; the test passes when there are none.
 
     The pass/fail verdict and the failing row count are logged; the failing
-    rows are returned.
+    rows are stored once and returned.
     """
     fact = fact if fact is not None else fct_trips_plan(spark, sf_dir)
-    failing = failing_fares(fact)
+    path = work_dir(spark, "failing_fares")
+    overwrite_table(failing_fares(fact), path)
+    failing = spark.read.parquet(path)
     count = failing.count()
     log.warning("fare_amount test %s: %d failing rows", "passed" if count == 0 else "failed", count)
     return failing
@@ -165,6 +167,39 @@ def publish_views(spark: SparkSession, sf_dir: str) -> list[str]:
     return list(MODEL_VIEWS)
 
 
+SEEDS = {"payment_type_lookup": "payment_types", "taxi_zone_lookup": "taxi_zones"}
+
+
+def build_star_schema(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Publish all seeds and models by name, test the published fact, and report each node's rows and status.
+
+    Every relation becomes a temporary view.  The deduplicated trips and the fact are stored below ``target``,
+    replacing earlier tables; the fact is built from the stored trips, so deduplication runs once.  A failed test
+    changes nothing: it only shows in the report.
+    """
+    base = target or work_dir(spark, "star_schema")
+    relations = {seed: read_source(spark, sf_dir, source) for seed, source in SEEDS.items()}
+    for name in ("stg_green_tripdata", "stg_yellow_tripdata", "int_trips_union", "dim_zones", "dim_vendors"):
+        relations[name] = MODEL_VIEWS[name](spark, sf_dir)
+    overwrite_table(int_trips(spark, sf_dir), f"{base}/int_trips")
+    relations["int_trips"] = spark.read.parquet(f"{base}/int_trips")
+    overwrite_table(build_fct_trips(relations["int_trips"], relations["dim_zones"]), f"{base}/fct_trips")
+    relations["fct_trips"] = spark.read.parquet(f"{base}/fct_trips")
+    report = []
+    for name, relation in relations.items():
+        relation.createOrReplaceTempView(name)
+        report.append((name, "seed" if name in SEEDS else "model", spark.table(name).count(), "success"))
+    fact = spark.table("fct_trips")
+    tests = {
+        "t_fare_amount": failing_fares(fact),
+        "unique_trip_id": fact.groupBy("trip_id").count().where("count > 1"),
+    }
+    for name, failing in tests.items():
+        rows = failing.count()
+        report.append((name, "test", rows, "pass" if rows == 0 else "fail"))
+    return spark.createDataFrame(report, "node string, kind string, rows bigint, status string")
+
+
 def monthly_service_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per service and pickup month of the full fact: trips, revenue, mean duration, card share.
 
