@@ -20,13 +20,13 @@ def test_grounded_prompts(spark, sf_dir, duck):
     assert_same_rows(retrieval.grounded_prompts(spark, sf_dir), duck, retrieval_sql.GROUNDED_PROMPTS_SQL)
 
 
-def test_pruned_search_equals_full_search_for_any_list_size(spark, sf_dir):
+def test_blocks_of_any_size_give_the_same_result(spark, sf_dir):
     from tripmart.sources.tables import read_source
 
     docs = term_vectors(read_source(spark, sf_dir, "knowledge_docs"), "doc_id", "body")
     qs = term_vectors(read_source(spark, sf_dir, "chat_prompts"), "prompt_id", "question")
-    a = top_k_documents(qs, docs, 3, per_term=1)
-    b = top_k_documents(qs, docs, 3, per_term=100000)
+    a = top_k_documents(qs, docs, 3, block=37)
+    b = top_k_documents(qs, docs, 3, block=100000)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 

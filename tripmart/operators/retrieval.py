@@ -1,36 +1,31 @@
-"""Exact top-k retrieval by cosine similarity of term counts, without scoring every pair.
+"""Exact top-k retrieval by cosine similarity of term counts.
 
 Terms are maximal runs of Unicode letters or digits, lower-cased.  A text's
 vector holds its term counts; the score of a question and a document is the
 cosine of their vectors (0 when either has no terms).
 
-Scoring every (question, document) pair that shares a term would explode on
-common words, so the search prunes with an upper bound and stays exact:
-
-1. every term keeps its ``n`` documents of highest weight ``tf / |d|`` (a
-   window group limit, so a very common term costs no more than a rare one),
-   and remembers the next weight down as its bound;
-2. each question scores exactly the documents found that way;
-3. a document outside those lists scores at most
-   ``sum(q_t * bound_t) / |q|``; a question whose k-th score beats that bound
-   is settled;
-4. the questions left over are scored against all documents sharing a term
-   with them (exact, and only for those questions).
-
-Ties rank by lower document ID.  A question with fewer than k positive scores
-is filled with the lowest-ID documents it does not match, at score 0.
+Common words make nearly every question share a term with nearly every
+document, so joining on terms would shuffle almost all pairs.  Instead both
+sides are dealt into blocks.  A task multiplies one block of questions with one
+block of documents and passes on only the k best documents of each question;
+these are merged at the end.  No word is a key, so none can be a hot one.
+
+Ties rank by lower document ID, also among documents with score 0.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.session import work_dir
 
 TERM_PATTERN = r"[\p{L}\p{N}]+"
-# Relative margin that keeps the floating-point bound conservative.
-BOUND_MARGIN = 1e-9
+# Vectors in a block, and terms in one matrix product: together they bound a task's memory.
+BLOCK = 1024
+TERMS_AT_ONCE = 4096
 
 
 def terms_of(text: Column) -> Column:
@@ -56,101 +51,69 @@ def term_vectors(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def postings(vectors: DataFrame, id_col: str) -> DataFrame:
-    """(id, term, tf, norm) rows from term vectors."""
-    return vectors.select(id_col, "norm", F.explode("vector").alias("term", "tf"))
-
-
-def _rank(scored: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("prompt_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
-
-def _exact_scores(pairs: DataFrame, q_post: DataFrame, d_post: DataFrame) -> DataFrame:
-    """Exact cosine for (prompt_id, doc_id) pairs: integer dot product over shared terms / norms."""
-    q = q_post.select("prompt_id", "term", F.col("tf").alias("qtf"), F.col("norm").alias("qn"))
-    d = d_post.select("doc_id", "term", F.col("tf").alias("dtf"), F.col("norm").alias("dn"))
-    shared = pairs.join(q, "prompt_id").join(d, ["doc_id", "term"])
-    dots = shared.groupBy("prompt_id", "doc_id").agg(
-        F.sum(F.col("qtf") * F.col("dtf")).alias("dot"), F.first("qn").alias("qn"), F.first("dn").alias("dn")
-    )
-    return dots.select("prompt_id", "doc_id", (F.col("dot") / (F.col("qn") * F.col("dn"))).alias("score"))
-
-
-def _shared_term_scores(q_post: DataFrame, d_post: DataFrame) -> DataFrame:
-    """Exact cosine of every (question, document) pair sharing a term, in one join and one sum."""
-    q = q_post.select("prompt_id", "term", F.col("tf").alias("qtf"), F.col("norm").alias("qn"))
-    d = d_post.select("doc_id", "term", F.col("tf").alias("dtf"), F.col("norm").alias("dn"))
-    dots = q.join(d, "term").groupBy("prompt_id", "doc_id").agg(
-        F.sum(F.col("qtf") * F.col("dtf")).alias("dot"), F.first("qn").alias("qn"), F.first("dn").alias("dn")
+def _block_search(k: int):
+    """Best ``k`` documents of one document block for each question of one question block."""
+
+    def search(questions: pd.DataFrame, documents: pd.DataFrame) -> pd.DataFrame:
+        if questions.empty or documents.empty:
+            return pd.DataFrame({"prompt_id": [], "doc_id": [], "score": []})
+        documents = documents.sort_values("doc_id", ignore_index=True)
+        q_row, q_terms, q_counts = _entries(questions)
+        d_row, d_terms, d_counts = _entries(documents)
+        q_term, vocabulary = pd.factorize(q_terms)
+        d_term = pd.Index(vocabulary).get_indexer(d_terms)  # -1: no question of the block has the term
+        dots = np.zeros((len(questions), len(documents)))
+        for low in range(0, len(vocabulary), TERMS_AT_ONCE):
+            width = min(TERMS_AT_ONCE, len(vocabulary) - low)
+            q_part, d_part = np.zeros((len(questions), width)), np.zeros((len(documents), width))
+            of_q, of_d = (q_term >= low) & (q_term < low + width), (d_term >= low) & (d_term < low + width)
+            q_part[q_row[of_q], q_term[of_q] - low] = q_counts[of_q]
+            d_part[d_row[of_d], d_term[of_d] - low] = d_counts[of_d]
+            dots += q_part @ d_part.T  # whole numbers, so the order of adding does not matter
+        norms = np.outer(questions["norm"], documents["norm"])
+        scores = np.divide(dots, norms, out=np.zeros_like(dots), where=norms > 0)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]  # stable: ties stay in doc_id order
+        return pd.DataFrame({
+            "prompt_id": np.repeat(questions["prompt_id"].to_numpy(), best.shape[1]),
+            "doc_id": documents["doc_id"].to_numpy()[best.ravel()],
+            "score": np.take_along_axis(scores, best, axis=1).ravel(),
+        })
+
+    return search
+
+
+def _entries(vectors: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, term and count of every entry of the vectors."""
+    rows = np.repeat(np.arange(len(vectors)), vectors["terms"].map(len).to_numpy())
+    return rows, np.concatenate(vectors["terms"].to_list()).astype(object), np.concatenate(vectors["counts"].to_list())
+
+
+def _blocks(vectors: DataFrame, id_col: str, count: int, mine: str, other: str, others: int) -> DataFrame:
+    """The vectors in ``count`` blocks, each repeated for every one of the ``others`` blocks of the other side."""
+    return vectors.select(
+        id_col, "norm", F.map_keys("vector").alias("terms"), F.map_values("vector").alias("counts"),
+        F.pmod(F.xxhash64(id_col), F.lit(count)).cast("int").alias(mine),
+        F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other),
     )
-    return dots.select("prompt_id", "doc_id", (F.col("dot") / (F.col("qn") * F.col("dn"))).alias("score"))
 
 
-def top_k_documents(questions: DataFrame, documents: DataFrame, k: int = 3, per_term: int = 64) -> DataFrame:
+def top_k_documents(questions: DataFrame, documents: DataFrame, k: int = 3, block: int = BLOCK) -> DataFrame:
     """For each question vector, its ``k`` best documents: (prompt_id, rank, doc_id, score).
 
-    ``questions`` has (prompt_id, vector, norm); ``documents`` (doc_id, vector, norm).
+    ``questions`` has (prompt_id, vector, norm); ``documents`` (doc_id, vector, norm).  ``block`` is the mean number of
+    vectors in a block; it changes the size of the tasks, never the result.
     """
-    spark = questions.sparkSession
-    # The vectors feed several jobs below; writing them once keeps texts from being tokenised again.
-    vectors = work_dir(spark, "retrieval_vectors")
-    questions.write.parquet(f"{vectors}/questions")
-    documents.write.parquet(f"{vectors}/documents")
-    questions = spark.read.parquet(f"{vectors}/questions")
-    documents = spark.read.parquet(f"{vectors}/documents")
-    q_post = postings(questions, "prompt_id")
-    d_post = postings(documents, "doc_id")
-
-    # 1. the per_term best documents of each term, and each term's bound.
-    weighted = d_post.withColumn("w", F.col("tf") / F.col("norm"))
-    by_weight = Window.partitionBy("term").orderBy(F.col("w").desc(), F.col("doc_id").asc())
-    top = weighted.withColumn("r", F.row_number().over(by_weight)).where(F.col("r") <= per_term + 1)
-    lists = top.where(F.col("r") <= per_term).select("term", "doc_id")
-    bounds = top.where(F.col("r") == per_term + 1).select("term", F.col("w").alias("bound"))
-
-    # 2. exact scores of the listed documents.
-    pairs = q_post.select("prompt_id", "term").join(lists, "term").select("prompt_id", "doc_id").distinct()
-    ranked = _rank(_exact_scores(pairs, q_post, d_post).where(F.col("score") > 0), k)
-
-    # 3. settle questions whose k-th score beats the bound for every unlisted document.
-    q_bound = (
-        q_post.join(bounds, "term", "left")
-        .groupBy("prompt_id")
-        .agg((F.sum(F.col("tf") * F.coalesce("bound", F.lit(0.0))) / F.first("norm")).alias("limit"))
-    )
-    kth = ranked.where(F.col("rank") == k).select("prompt_id", F.col("score").alias("kth"))
-    settled_ids = (
-        kth.join(q_bound, "prompt_id", "left")
-        .where(F.col("kth") > F.coalesce("limit", F.lit(0.0)) * (1 + BOUND_MARGIN) + 1e-15)
-        .select("prompt_id")
-    )
-    settled_path = work_dir(spark, "retrieval_settled")
-    ranked.join(settled_ids, "prompt_id", "left_semi").write.parquet(settled_path)
-    settled = spark.read.parquet(settled_path)
-
-    # 4. every other question: exact scores over all documents sharing a term.
-    rest_q = q_post.join(settled.select("prompt_id").distinct(), "prompt_id", "left_anti")
-    rest = _rank(_shared_term_scores(rest_q, d_post).where(F.col("score") > 0), k)
-    positive = settled.unionByName(rest)
-
-    # Questions with fewer than k positive scores: fill with the lowest-ID unmatched documents.
-    # At most k of them can be matched, so the 2k lowest IDs always suffice.
-    lowest = [r.doc_id for r in documents.select("doc_id").orderBy("doc_id").limit(2 * k).collect()]
-    short = (
-        questions.select("prompt_id")
-        .join(positive.groupBy("prompt_id").agg(F.count(F.lit(1)).alias("found")), "prompt_id", "left")
-        .withColumn("found", F.coalesce("found", F.lit(0)))
-        .where(F.col("found") < k)
-    )
-    spare = short.withColumn("doc_id", F.explode(F.array(*[F.lit(d) for d in lowest]).cast("array<bigint>")))
-    fill = (
-        spare.join(positive.select("prompt_id", "doc_id"), ["prompt_id", "doc_id"], "left_anti")
-        .withColumn(
-            "rank", F.col("found") + F.row_number().over(Window.partitionBy("prompt_id").orderBy("doc_id"))
-        )
-        .where(F.col("rank") <= k)
-        .select("prompt_id", "doc_id", F.lit(0.0).alias("score"), "rank")
-    )
-    out = positive.unionByName(fill)
-    return out.select("prompt_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
+    # Counting and searching both need the vectors; writing them once keeps texts from being tokenised again.
+    path = work_dir(questions.sparkSession, "retrieval_vectors")
+    sides = []
+    for name, vectors in (("questions", questions), ("documents", documents)):
+        vectors.write.parquet(f"{path}/{name}")
+        stored = vectors.sparkSession.read.schema(vectors.schema).parquet(f"{path}/{name}")
+        sides.append((stored, max(1, -(-stored.count() // block))))
+    (questions, q_blocks), (documents, d_blocks) = sides
+    q = _blocks(questions, "prompt_id", q_blocks, "q_block", "d_block", d_blocks).groupBy("q_block", "d_block")
+    d = _blocks(documents, "doc_id", d_blocks, "d_block", "q_block", q_blocks).groupBy("q_block", "d_block")
+    found = q.cogroup(d).applyInPandas(_block_search(k), "prompt_id long, doc_id long, score double")
+    best = Window.partitionBy("prompt_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("prompt_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
