@@ -41,8 +41,11 @@ def test_fetch_retries_then_falls_back(spark, tmp_path):
     assert calls.value == 4
 
 
-def test_registered_fetch_reads_the_response_log(spark, small_dir):
-    out = transfer.fetch_payloads(spark, small_dir)
-    urls = spark.read.parquet(f"{small_dir}/api_responses.parquet").select("url").distinct().count()
-    assert out.count() == urls
-    assert {r.body for r in out.collect()} == {transfer.FALLBACK_PRODUCTS}
+def test_each_feed_has_its_own_fallback(spark):
+    # Made-up pages: one that arrives, two that do not exist.
+    rows = [("products", 'data:application/json,{"products":[1]}'), ("products", "file:///no-such-page"), ("crew", "file:///none")]
+    urls = spark.createDataFrame([*rows, rows[0]], "feed string, url string")
+    out = {(r.feed, r.url): r for r in transfer.fetch_payloads(urls, backoff_s=0).collect()}
+    assert len(out) == 3
+    assert [out[r].body for r in rows] == ['{"products":[1]}', transfer.FALLBACK_PRODUCTS, None]
+    assert [out[r].error is None for r in rows] == [True, False, False]

@@ -4,12 +4,14 @@
   month of a range (``yyyy-MM`` in file names, ``yyyy_MM`` in table names);
 * :func:`land_files` lands each monthly file of the raw tables in storage as
   decompressed CSV with a header, one file per month, and reports what landed;
-* :func:`fetch_payloads` re-fetches the URLs of the response log with a
-  caller-supplied fetcher, substituting a fixed payload when a fetch fails.
+* :func:`fetch_payloads` fetches the pages of a table of URLs, substituting a
+  feed's fixed payload when a fetch fails.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,11 @@ from tripmart.functions.dates import file_month
 from tripmart.schemas import LAYOUTS
 from tripmart.session import work_dir
 from tripmart.sources import fetch
-from tripmart.sources.tables import raw_trips, read_source
+from tripmart.sources.tables import raw_trips
 
 # Body used when a products page cannot be fetched: an empty page.
 FALLBACK_PRODUCTS = '{"products": [], "total": 0, "skip": 0, "limit": 30}'
+FALLBACKS = {"products": FALLBACK_PRODUCTS}
 
 
 def period_manifest(spark: SparkSession, first_month: str, last_month: str, services=tuple(LAYOUTS)) -> DataFrame:
@@ -87,11 +90,20 @@ def land_files(spark: SparkSession, sf_dir: str, target: str | None = None) -> D
 
 
 def fetch_payloads(
-    spark: SparkSession,
-    sf_dir: str,
-    fetcher: fetch.Fetcher = fetch.local_file_fetcher,
-    fallback_body: str = FALLBACK_PRODUCTS,
+    urls: DataFrame,
+    fetcher: fetch.Fetcher = fetch.open_url,
+    fallbacks: Mapping[str, str] = FALLBACKS,
+    attempts: int = 2,
+    backoff_s: float = 0.5,
 ) -> DataFrame:
-    """Fetch every distinct URL of the response log again; failures get the fallback payload."""
-    urls = read_source(spark, sf_dir, "api_responses").select("url").distinct()
-    return fetch.fetch_payloads(urls, fetcher, fallback_body=fallback_body, attempts=2, backoff_s=0.0)
+    """Fetch every distinct (feed, url); a page that cannot be fetched gets its feed's fallback body, if there is one.
+
+    ``error`` tells why a fetch failed and is null for pages that arrived.
+    """
+    pages = urls.select("feed", "url").distinct()
+    fetched = fetch.fetch_payloads(pages.select("url").distinct(), fetcher, attempts=attempts, backoff_s=backoff_s)
+    fallback = F.lit(None).cast("string")
+    for feed, body in fallbacks.items():
+        fallback = F.when(F.col("feed") == feed, F.lit(body)).otherwise(fallback)
+    body = F.when(F.col("error").isNotNull(), fallback).otherwise(F.col("body"))
+    return pages.join(fetched, "url").withColumn("body", body)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import urllib.parse
+import urllib.request
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -36,6 +37,12 @@ def local_file_fetcher(url: str) -> tuple[int, str | None]:
     return 200, path.read_text(encoding="utf-8")
 
 
+def open_url(url: str) -> tuple[int, str | None]:
+    """Fetch an ``http(s)``, ``file`` or ``data`` URL; error statuses and broken connections raise."""
+    with urllib.request.urlopen(url, timeout=30) as answer:
+        return answer.status or 200, answer.read().decode("utf-8")
+
+
 def _fetch_one(url: str, fetcher: Fetcher, attempts: int, backoff_s: float) -> tuple:
     error = None
     for attempt in range(1, attempts + 1):
