@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,24 @@ def test_licenses_in_any_dress(spark):
     assert found == {1: "MIT", 2: "MIT", 3: "MIT", 4: None, 5: None, 6: None, 7: "ISC", None: "BSD-3-Clause"}
 
 
+def test_licenses_in_any_layout(spark):
+    # Made-up owners, and a made-up condition that makes the text another licence.
+    rows, wanted = [], []
+    for name, text in LICENSE_TEXTS.items():
+        for owner in ("Jane Doe", "Foo, Inc. and its contributors. All rights reserved."):
+            parts = [" ".join(p.split()) for p in text.replace("<year>", "2021").replace("<owner>", owner).replace("<copyright holders>", owner).split("\n\n")]
+            whole = " ".join(parts)
+            rows += [whole, *("\n\n".join(textwrap.fill(p, n) for p in parts) for n in range(40, 100)), *(textwrap.fill(whole, n) for n in range(40, 100))]
+            wanted += [name] * (len(rows) - len(wanted))
+    grant = LICENSE_TEXTS["MIT"].partition("holders>")[2].strip()
+    for head in ("(c) 2020 Jane Doe. ", "MIT License (c) 2020 Jane Doe ", "Copyright The Foo Authors.\n"):
+        rows += [head + grant, f"{head}Non-commercial use only. {grant}", f"{head}\nNon-commercial use only.\n{grant}"]
+        wanted += ["MIT", None, None]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    found = {r.doc_id: r.license for r in license_scan.known_licenses(docs).collect()}
+    assert [(rows[k], found[k]) for k in found if found[k] != wanted[k]] == []
+
+
 def test_revisits(spark):
     at = lambda minute: dt.datetime(2024, 1, 1, 0, minute)
     full = lambda tag: {"ETag": tag, "Content-Length": "9", "Server": "a"}

@@ -36,11 +36,31 @@ EQUIVALENT = {
     "wilful": "willful",
 }
 
+#: The words that a licence goes on with after the notice of its owner.
+_GRANT = r"(?:permission\s+(?:is\s+hereby|to\s+use)|redistribution\s+and\s+use)\b"
+_RESERVED = r"all\s+rights\s+reserved\b"
+#: A notice has a sign, a year or a placeholder.  One without these begins a line, where a sentence of the licence may
+#: also go on with "copyright notice" or the like.
+_NOTICE = (
+    r"(?:©|(?<!\w)(?:copyright|\(c\))[\s:,-]*(?:copyright\b|\(c\)|©|(?:19|20)\d\d\b|[<\[{])"
+    r"|(?m:^)[^\w\n©(]*(?:copyright\b(?!,?\s+(?:notice|holder|owner|licen[sc]e|law|and|or)s?\b(?!\s*:))|\(c\)|" + _RESERVED + "))"
+)
+#: Words of a name: none that tell of a condition, and no full stop but in abbreviations and at the end of the notice.
+_OWNER = (
+    rf"(?:(?:[^\S\n]+|[^\S\n]*\n[^\S\n]*)(?!{_GRANT}|{_RESERVED}"
+    r"|(?:are|if|is|licen[sc]ed|must|non-?commercial|not|only|purposes?|shall|terms|this|under|use|with|without|you)\b)"
+    rf"(?:\S*[^\s.]|(?:\w|co|corp|inc|llc|ltd)\.|\S+\.(?=\s+(?:{_GRANT}|{_RESERVED}|copyright\b|\(c\)|©)))(?!\S)){{0,100}}+"
+)
+
 
 def canonical_license(text: Column) -> Column:
-    """``text`` in lower case without copyright lines, titles and punctuation, in one spelling and with single spaces."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright\b|\(c\)|©|all rights reserved).*$", " ")
-    plain = F.regexp_replace(plain, r"^\s*(the )?[\w -]{1,40} licen[sc]e( \([\w -]+\))?\s*\n", " ")
+    """``text`` in lower case without copyright notices, title and punctuation, in one spelling and with single spaces.
+
+    A notice ends where the licence itself begins, or else with its line.
+    """
+    notice = rf"{_NOTICE}(?:\S*{_OWNER}\s+(?:{_RESERVED}\W*)?(?={_GRANT})|.*)"
+    plain = F.regexp_replace(F.lower(text), notice, "\n")
+    plain = F.regexp_replace(plain, rf"^\s*(the )?[\w -]{{1,40}} licen[sc]e( \([\w -]+\))?\s*(\n|(?={_GRANT}))", " ")
     plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in EQUIVALENT.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))
