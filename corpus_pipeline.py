@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tripmart.llm import near_duplicates, packing, repeated_passages, toxicity
 from tripmart.llm.common import saved, table
 
+#: Per cent of all their distinct shingles that near copies share at least.
+NEAR_COPY = 80
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -26,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
+    copies = near_duplicates.near_duplicates(docs, NEAR_COPY).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti")
 
 

@@ -121,6 +121,17 @@ def test_revisits(spark):
     assert revisits.resolve_revisits(log.where("false")).count() == 0
 
 
+def numbers(low, high):
+    return " ".join(map(str, range(low, high)))
+
+
+def test_near_copies_share_four_fifths(spark):
+    # Of 110 shingles, the first two texts share 90 (82 per cent); the third shares 76 of 124 with the first (61 per cent).
+    rows = [(1, numbers(0, 104)), (2, numbers(10, 114)), (3, numbers(-24, 80))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]
+
+
 def test_pipeline_stages(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES:
