@@ -71,6 +71,16 @@ def test_sequence_files_give_documents_back(spark, docs, tmp_path):
     assert sequences.schema.field("ids").type == pa.list_(pa.uint16(), 32)
 
 
+def test_sequences_begin_with_documents_without_id(spark, tmp_path):
+    texts = [(None, f"no id {i} " * 9) for i in range(40)] + [(None, None), (-5, "first id"), (7, "last id")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(3)
+    files = arrow_sequences.write_sequences(docs, str(tmp_path / "s"), path("byte_bpe_50k.json"), length=32)
+    found = sorted(arrow_sequences.read_documents(spark, str(tmp_path / "s"), files).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == [None] * 41 + [-5, 7]
+    tokenizer = PieceEncoder(path("byte_bpe_50k.json")).tokenizer
+    assert sorted(tokenizer.decode(np.frombuffer(r.ids, "<u4")[:-1].tolist()) for r in found) == sorted(t or "" for _, t in texts)
+
+
 def test_byte_bpe_round_trip(docs):
     ranks = path("byte_bpe_multi_50k.tiktoken")
     codec = byte_bpe.encoding(ranks)

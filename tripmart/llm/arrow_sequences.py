@@ -54,11 +54,11 @@ class SequenceWriter:
         self.schema, self.length = file_schema(width, length), length
         self.file = pa.ipc.new_file(sink, self.schema)
         self.ids = np.zeros(0, f"<u{width}")
-        self.docs, self.starts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.docs, self.starts = pa.array([], pa.int64()), np.zeros(0, np.int64)
 
-    def add(self, doc_ids: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> None:
+    def add(self, doc_ids: pa.Array, ids: np.ndarray, starts: np.ndarray) -> None:
         """Append documents; ``starts`` are their places in ``ids``."""
-        self.docs = np.concatenate([self.docs, doc_ids])
+        self.docs = pa.concat_arrays([self.docs, doc_ids])
         self.starts = np.concatenate([self.starts, starts + len(self.ids)])
         self.ids = np.concatenate([self.ids, ids])
         self._write(len(self.ids) // self.length)
@@ -74,7 +74,7 @@ class SequenceWriter:
         columns = [
             pa.FixedSizeListArray.from_arrays(pa.array(self.ids[:n]), self.length),
             pa.FixedSizeListArray.from_arrays(pa.array(mask), self.length),
-            pa.ListArray.from_arrays(pa.array(cut), pa.array(self.docs[:here])),
+            pa.ListArray.from_arrays(pa.array(cut), self.docs[:here]),
             pa.ListArray.from_arrays(pa.array(cut), pa.array((self.starts[:here] % self.length).astype(np.int32))),
         ]
         self.file.write_batch(pa.RecordBatch.from_arrays(columns, schema=self.schema))
@@ -93,7 +93,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, length: int =
 
     ``folder`` must be reachable from all executors.  A task writes under a name of its own and renames the
     file when it is whole, so a repeated task leaves the same file.  Null texts count as empty and hold ``end_id``
-    alone; rows with a null ``doc_id`` have no place in the order and raise an error.  No rows give no files.
+    alone.  Rows with a null ``doc_id`` come first, ordered by a hash of their text.  No rows give no files.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,10 +106,8 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, length: int =
                 store.create_dir(root, recursive=True)
                 sink = store.open_output_stream(draft)
                 writer = SequenceWriter(sink, np.dtype(encoder.dtype).itemsize, length)
-            if batch.column("doc_id").null_count:
-                raise ValueError("doc_id is null: the document has no place in the order")
             ids, starts = encoder.encode(batch.column("text"), end_id)
-            writer.add(batch.column("doc_id").to_numpy(), ids, starts[:-1])
+            writer.add(batch.column("doc_id").cast(pa.int64()), ids, starts[:-1])
             tokens += len(ids)
         if writer is not None:
             writer.close()
@@ -117,7 +115,8 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, length: int =
             store.move(draft, f"{root}/{name}")
             yield pa.RecordBatch.from_pydict({"file": [name], "n_tokens": [tokens]})
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    order = ["doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))]  # so that many null ids do not meet in one task
+    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     return saved(ordered.mapInArrow(write, "file string, n_tokens bigint"), "arrow-files")
 
 
@@ -147,21 +146,21 @@ def read_documents(spark: SparkSession, folder: str, files: DataFrame) -> DataFr
 
 def _documents(file: pa.ipc.RecordBatchFileReader, base: int) -> Iterator[pa.RecordBatch]:
     """The documents of a file; one that runs on into the next batch is held back."""
-    ids, docs, starts = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    ids, docs, starts = np.zeros(0, "<u4"), pa.array([], pa.int64()), np.zeros(0, np.int64)
     for k in range(file.num_record_batches):
         batch = file.get_batch(k)
         mask = batch.column("mask").flatten().to_numpy(zero_copy_only=False)
         length = batch.schema.field("ids").type.list_size
         sequence = np.repeat(np.arange(batch.num_rows), batch.column("doc_ids").value_lengths().to_numpy())
         begins = sequence * length + batch.column("doc_starts").flatten().to_numpy()
-        docs = np.concatenate([docs, batch.column("doc_ids").flatten().to_numpy()])
+        docs = pa.concat_arrays([docs, batch.column("doc_ids").flatten()])
         starts = np.concatenate([starts, begins + len(ids)])
         ids = np.concatenate([ids, batch.column("ids").flatten().to_numpy()[mask].astype("<u4")])
         last = k == file.num_record_batches - 1
         whole = len(docs) if last else len(docs) - 1
         ends = np.append(starts[1:], len(ids))[:whole]
         rows = [ids[a:b].tobytes() for a, b in zip(starts[:whole], ends, strict=True)]
-        columns = [pa.array(docs[:whole]), pa.array(base + starts[:whole]), pa.array(rows, pa.binary())]
+        columns = [docs[:whole], pa.array(base + starts[:whole]), pa.array(rows, pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
         if not last:
             used = int(starts[whole])
