@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import near_duplicates, packing, repeated_passages, toxicity
 from tripmart.llm.common import saved, table
+from tripmart.operators.indexing import with_row_index
 
 #: Per cent of all their distinct shingles that near copies share at least.
 NEAR_COPY = 80
@@ -27,10 +28,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.without_toxic(docs, network, toxicity.TOXIC)
 
 
+def decide(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[str]]:
+    """What ``operator`` finds for each document, and the columns that name the document.
+
+    These are ``doc_id``, and ``text_hash`` where ids repeat.  The operator then gets a number for each different
+    text in place of its id, in the same order, so that texts which share an id are judged one by one.
+    """
+    some = docs.where("doc_id is not null")
+    if some.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return operator(docs), ["doc_id"]
+    names = ["doc_id", "text_hash"]
+    numbers = with_row_index(hashed(some).select(names).distinct(), names, "number")
+    texts = hashed(some).select(*names, "text").dropDuplicates(names).join(numbers, names)
+    found = operator(texts.select(F.col("number").alias("doc_id"), "text")).withColumnRenamed("doc_id", "number")
+    return found.join(numbers, "number"), names
+
+
+def hashed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("text_hash", F.xxhash64("text"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    copies = near_duplicates.near_duplicates(docs, NEAR_COPY).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    found, names = decide(docs, lambda texts: near_duplicates.near_duplicates(texts, NEAR_COPY))
+    return hashed(docs).join(found.where("not kept").select(names), names, "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +59,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A character that a cut has split is replaced by U+FFFD.
     """
-    cut = repeated_passages.remove_repeated_passages(docs).where("n_removed > 0")
-    rest = cut.select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("rest"))
-    joined = docs.join(rest, "doc_id", "left").withColumn("text", F.coalesce("rest", "text"))
+    found, names = decide(docs, repeated_passages.remove_repeated_passages)
+    rest = found.where("n_removed > 0").select(*names, F.make_valid_utf8(F.col("kept").cast("string")).alias("rest"))
+    joined = hashed(docs).join(rest, names, "left").withColumn("text", F.coalesce("rest", "text"))
     n_chars = F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest"))
     return joined.withColumn("n_chars", n_chars).select(docs.columns)
 

@@ -132,6 +132,16 @@ def test_near_copies_share_four_fifths(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]
 
 
+def test_texts_that_share_an_id_are_judged_one_by_one(spark):
+    rows = [(1, numbers(0, 104)), (2, numbers(0, 105)), (2, numbers(500, 600)), (3, numbers(500, 560) + " end"), (3, "short"), (None, "none")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id bigint, text string, n_chars int")
+    kept = {(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()}
+    assert kept == {*rows} - {rows[1]}
+    cut = {(r.doc_id, r.text, r.n_chars) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    rest = {(2, " 104", 4), (3, "end", 3)}
+    assert cut == {(i, t, len(t)) for i, t in rows if (i, t) not in (rows[1], rows[3])} | rest
+
+
 def test_pipeline_stages(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES:
