@@ -31,7 +31,7 @@ from tripmart.llm.common import slices, spans, table, text_buffer
 class PieceCodec:
     """Encodes texts by the pieces of a BPE model with byte fallback and without user-defined pieces."""
 
-    def __init__(self, model_file: str, keep: int = 300_000) -> None:
+    def __init__(self, model_file: str, keep: int = 200_000) -> None:
         self.model = model = SentencePieceProcessor(model_file=model_file)
         plain = [
             i for i in range(model.get_piece_size())
@@ -53,7 +53,7 @@ class PieceCodec:
         self.joined[:, 0x80:0xC0] = True
         for piece in map(str.encode, self.ids):
             self.joined[list(piece[:-1]), list(piece[1:])] = True
-        self.compatible = lru_cache(maxsize=1 << 19)(self._compatible)
+        self.compatible = lru_cache(maxsize=1 << 18)(self._compatible)
         self.word_ids = lru_cache(maxsize=keep)(self._word_ids)
 
     def merged(self, text: str) -> list[str]:
@@ -133,8 +133,8 @@ class PieceCodec:
         return pa.ListArray.from_arrays(starts, pool[spans((np.cumsum(sizes) - sizes)[codes], lengths)])
 
     def decode(self, ids: pa.ListArray) -> list[str]:
-        offsets, values = ids.offsets.to_pylist(), ids.values.to_numpy().tolist()
-        return self.model.decode([values[a:b] for a, b in zip(offsets, offsets[1:])], num_threads=1)
+        offsets, values = ids.offsets.to_pylist(), ids.values.to_numpy()
+        return [self.model.decode(values[a:b].tolist()) for a, b in zip(offsets, offsets[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -151,7 +151,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(model_file)
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), codec.encode(batch.column("text"))], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, ids array<int>")
