@@ -73,7 +73,7 @@ def test_slopes_match_differences():
 
 def test_licenses_in_any_dress(spark):
     mit = LICENSE_TEXTS["MIT"]
-    rows = [(1, mit.upper()), (2, "(c) 2020 Someone\n" + mit.replace("<year> <copyright holders>", "1999 A. Person")), (3, " ".join(mit.split("\n")[4:])),
+    rows = [(1, mit.upper()), (2, "(c) 2020 Someone\n" + mit.replace("<year> <copyright holders>", "1999 A. Person")), (3, " ".join(mit.split("\n")[2:])),
             (4, mit + "\nAnd one more condition."), (5, ""), (6, None), (7, LICENSE_TEXTS["ISC"]), (None, LICENSE_TEXTS["BSD-3-Clause"])]
     found = {r.doc_id: r.license for r in license_scan.known_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert found == {1: "MIT", 2: "MIT", 3: "MIT", 4: None, 5: None, 6: None, 7: "ISC", None: "BSD-3-Clause"}
@@ -86,15 +86,23 @@ def test_licenses_in_any_layout(spark):
         for owner in ("Jane Doe", "Foo, Inc. and its contributors. All rights reserved."):
             parts = [" ".join(p.split()) for p in text.replace("<year>", "2021").replace("<owner>", owner).replace("<copyright holders>", owner).split("\n\n")]
             whole = " ".join(parts)
-            rows += [whole, *("\n\n".join(textwrap.fill(p, n) for p in parts) for n in range(40, 100)), *(textwrap.fill(whole, n) for n in range(40, 100))]
+            widths = range(40, 100) if len(text) < 4000 else ()  # their samples of notices may break anywhere
+            rows += [text, whole, *("\n\n".join(textwrap.fill(p, n) for p in parts) for n in widths), *(textwrap.fill(whole, n) for n in widths)]
             wanted += [name] * (len(rows) - len(wanted))
     grant = LICENSE_TEXTS["MIT"].partition("holders>")[2].strip()
     for head in ("(c) 2020 Jane Doe. ", "MIT License (c) 2020 Jane Doe ", "Copyright The Foo Authors.\n"):
         rows += [head + grant, f"{head}Non-commercial use only. {grant}", f"{head}\nNon-commercial use only.\n{grant}"]
         wanted += ["MIT", None, None]
+    extra = "Each copy costs ten dollars payable to the author"
+    for name, text in LICENSE_TEXTS.items():
+        head, _, rest = text.partition("\n\n")
+        for text in (f"{head}\n{extra}\n{rest}", f"{head}\n\n{extra}.\n\n{rest}", f"{head}. {extra}. {rest}", f"{extra}.\n{text}",
+                     f"{text}\n{extra}.", f"Copyright 2020 Jane Doe\n{extra}\n{rest}", f"(c) 2020 Jane Doe. {extra}. {rest}"):
+            rows += [text, " ".join(text.split()), text.upper().replace("EACH COPY", "Each copy")]
+            wanted += [None] * 3
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
     found = {r.doc_id: r.license for r in license_scan.known_licenses(docs).collect()}
-    assert [(rows[k], found[k]) for k in found if found[k] != wanted[k]] == []
+    assert [(rows[k][:170], found[k], wanted[k]) for k in found if found[k] != wanted[k]][:5] == []
 
 
 def test_revisits(spark):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.license_texts import LICENSE_TEXTS
+from tripmart.llm.license_texts import LICENSE_TEXTS, TITLES
 
 #: Spellings that mean the same in a licence, and the one they are replaced by.
 EQUIVALENT = {
@@ -37,30 +37,39 @@ EQUIVALENT = {
 }
 
 #: The words that a licence goes on with after the notice of its owner.
-_GRANT = r"(?:permission\s+(?:is\s+hereby|to\s+use)|redistribution\s+and\s+use)\b"
-_RESERVED = r"all\s+rights\s+reserved\b"
+_GRANT = (
+    r"(?i:permission\s+(?:is\s+(?:hereby|granted)|to\s+use)|redistribution\s+and\s+use|this\s+software\s+is\s+provided"
+    r"|everyone\s+is\s+permitted|this\s+(?:program|library)\s+(?:is\s+free|comes\s+with)|licensed\s+under)\b"
+)
+_RESERVED = r"(?i:all\s+rights\s+reserved\b)"
 #: A notice has a sign, a year or a placeholder.  One without these begins a line, where a sentence of the licence may
 #: also go on with "copyright notice" or the like.
 _NOTICE = (
-    r"(?:©|(?<!\w)(?:copyright|\(c\))[\s:,-]*(?:copyright\b|\(c\)|©|(?:19|20)\d\d\b|[<\[{])"
-    r"|(?m:^)[^\w\n©(]*(?:copyright\b(?!,?\s+(?:notice|holder|owner|licen[sc]e|law|and|or)s?\b(?!\s*:))|\(c\)|" + _RESERVED + "))"
+    r"(?:(?:©|(?<!\w)(?i:copyright|\(c\))(?=[\s:,-]*(?i:copyright\b|\(c\)|©|(?:19|20)\d\d\b|[<\[{])))"
+    r"|(?m:^)[^\w\n©(]*(?i:copyright\b(?!,?\s+(?:notice|holder|owner|licen[sc]e|law|and|or)s?\b(?!\s*:))|\(c\))"
+    rf"|(?m:^)[^\w\n]*(?={_RESERVED}))(?:[\s:,-]*(?i:copyright\b|\(c\)|©))*[:,]?"
 )
-#: Words of a name: none that tell of a condition, and no full stop but in abbreviations and at the end of the notice.
-_OWNER = (
-    rf"(?:(?:[^\S\n]+|[^\S\n]*\n[^\S\n]*)(?!{_GRANT}|{_RESERVED}"
-    r"|(?:are|if|is|licen[sc]ed|must|non-?commercial|not|only|purposes?|shall|terms|this|under|use|with|without|you)\b)"
-    rf"(?:\S*[^\s.]|(?:\w|co|corp|inc|llc|ltd)\.|\S+\.(?=\s+(?:{_GRANT}|{_RESERVED}|copyright\b|\(c\)|©)))(?!\S)){{0,100}}+"
+#: A word of an owner's name: a capital, a number, something in brackets or a word that joins names.  A full stop ends the
+#: name, but not after an abbreviation.
+_NAME = (
+    rf"(?!{_GRANT}|{_RESERVED})(?:<[^<>]{{0,80}}>|\[[^\[\]]{{0,80}}\]|\([^()\n]*\)|(?i:\w|co|corp|inc|llc|ltd)\.,?|(?:[\p{{Lu}}\d@&*'-]"
+    r"|(?:and|authors?|by|contributors?|de|der|et|its|of|others|present|the|van|von)\b)[^\s.;:!?]*(?:\.[^\s.;:!?]+)*)(?![^\s.])"
 )
+_GAP = r"[^\S\n]"
 
 
 def canonical_license(text: Column) -> Column:
-    """``text`` in lower case without copyright notices, title and punctuation, in one spelling and with single spaces.
+    """``text`` in lower case without copyright notices and punctuation, in one spelling and with single spaces.
 
-    A notice ends where the licence itself begins, or else with its line.
+    A notice is a sign or year and a name.  It fills its line, or the licence goes on right after it; the name may
+    run into the next line only if the licence begins there.  Whatever else stands beside a notice stays in the text,
+    and so does a notice that is broken elsewhere.
     """
-    notice = rf"{_NOTICE}(?:\S*{_OWNER}\s+(?:{_RESERVED}\W*)?(?={_GRANT})|.*)"
-    plain = F.regexp_replace(F.lower(text), notice, "\n")
-    plain = F.regexp_replace(plain, rf"^\s*(the )?[\w -]{{1,40}} licen[sc]e( \([\w -]+\))?\s*(\n|(?={_GRANT}))", " ")
+    name = rf"(?:{_GAP}*{_NAME}){{0,12}}"
+    reserved = rf"(?:\s*{_RESERVED}[.\s]*)?"
+    goes_on = rf"(?:\n{_GAP}*{_NAME}(?:{_GAP}+{_NAME}){{0,8}}\.?{_GAP}*{reserved}|\.?\s*{reserved})(?={_GRANT})"
+    notice = rf"{_NOTICE}{name}(?:{goes_on}|\.?{reserved}{_GAP}*(?:(?=\n)|(?<=\n)|$))"
+    plain = F.lower(F.regexp_replace(text, notice, "\n"))
     plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in EQUIVALENT.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))
@@ -75,11 +84,12 @@ def license_digest(text: Column) -> Column:
 def known_licenses(docs: DataFrame, texts: dict[str, str] | None = None) -> DataFrame:
     """``doc_id`` and ``license`` of every row of ``docs``: the licence that the whole text consists of, or null.
 
-    ``texts`` maps identifiers to licence texts (by default, some common short ones).  If two of them have one
-    canonical form, the first identifier counts.  Null and empty texts are no licence.  Repeated rows and null ids
+    ``texts`` maps identifiers to licence texts (by default, common ones).  A licence may have one of
+    its usual ``TITLES`` above it.  If two of them have one canonical form, the first identifier counts.  Null and empty texts are no licence.  Repeated rows and null ids
     pass through, and other columns are ignored.
     """
-    known = docs.sparkSession.createDataFrame(list((texts or LICENSE_TEXTS).items()), "license string, text string")
+    rows = [(name, f"{title}\n\n{text}") for name, text in (texts or LICENSE_TEXTS).items() for title in ["", *TITLES.get(name, [])]]
+    known = docs.sparkSession.createDataFrame(rows, "license string, text string")
     known = known.groupBy(license_digest(F.col("text")).alias("digest")).agg(F.min("license").alias("license"))
     digests = docs.select("doc_id", license_digest(F.col("text")).alias("digest"))
     return digests.join(F.broadcast(known), "digest", "left").select("doc_id", "license")
