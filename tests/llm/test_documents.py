@@ -86,8 +86,9 @@ def test_licenses_in_any_layout(spark):
         for owner in ("Jane Doe", "Foo, Inc. and its contributors. All rights reserved."):
             parts = [" ".join(p.split()) for p in text.replace("<year>", "2021").replace("<owner>", owner).replace("<copyright holders>", owner).split("\n\n")]
             whole = " ".join(parts)
-            widths = range(40, 100) if len(text) < 4000 else ()  # their samples of notices may break anywhere
-            rows += [text, whole, *("\n\n".join(textwrap.fill(p, n) for p in parts) for n in widths), *(textwrap.fill(whole, n) for n in widths)]
+            rows += [text, text.replace("\n", "\r\n"), text.replace("\n", "\n  ")]
+            if len(text) < 4000:  # long ones quote sample notices, which may break anywhere
+                rows += [whole, *("\n\n".join(textwrap.fill(p, n) for p in parts) for n in range(40, 100)), *(textwrap.fill(whole, n) for n in range(40, 100))]
             wanted += [name] * (len(rows) - len(wanted))
     grant = LICENSE_TEXTS["MIT"].partition("holders>")[2].strip()
     for head in ("(c) 2020 Jane Doe. ", "MIT License (c) 2020 Jane Doe ", "Copyright The Foo Authors.\n"):

@@ -65,7 +65,7 @@ def canonical_license(text: Column) -> Column:
     run into the next line only if the licence begins there.  Whatever else stands beside a notice stays in the text,
     and so does a notice that is broken elsewhere.
     """
-    name = rf"(?:{_GAP}*{_NAME}){{0,12}}"
+    name = rf"(?:{_GAP}*{_NAME}){{0,20}}"
     reserved = rf"(?:\s*{_RESERVED}[.\s]*)?"
     goes_on = rf"(?:\n{_GAP}*{_NAME}(?:{_GAP}+{_NAME}){{0,8}}\.?{_GAP}*{reserved}|\.?\s*{reserved})(?={_GRANT})"
     notice = rf"{_NOTICE}{name}(?:{goes_on}|\.?{reserved}{_GAP}*(?:(?=\n)|(?<=\n)|$))"
