@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import gzip
+import hashlib
+import io
+import os
+
+from tripmart.operators import copying
 from tripmart.plans import transfer
 from tripmart.sources import fetch
 
@@ -13,12 +20,57 @@ def test_period_manifest_names(spark):
     assert rows[0].table_name == "green_tripdata_2024_11"
 
 
-def test_land_files_keeps_every_row(spark, small_dir, tmp_path):
-    out = transfer.land_files(spark, small_dir, str(tmp_path / "landing"))
-    landed = {(r.service, r.file_name): r.rows for r in out.collect()}
-    for service in ("yellow", "green"):
-        raw = spark.read.parquet(f"{small_dir}/{service}_trips.parquet").groupBy("filename").count().collect()
-        assert {(service, r.filename): r["count"] for r in raw} == {k: v for k, v in landed.items() if k[0] == service}
+def _archive(path, content):
+    path.write_bytes(gzip.compress(content))
+    return str(path)
+
+
+def test_a_copy_that_breaks_midway_is_tried_again(spark, tmp_path):
+    good, bad = _archive(tmp_path / "good.csv.gz", b"a,b\n" * 1000), _archive(tmp_path / "bad.csv.gz", b"x" * 100)
+    marker = str(tmp_path / "broke-once")
+
+    class Broken(io.BytesIO):
+        """Made up for the test: a connection that breaks after the first chunk."""
+
+        def read(self, size=-1):
+            if self.tell():
+                raise ConnectionError("lost")
+            return super().read(10)
+
+    def flaky(source):
+        if source == bad or not os.path.exists(marker):
+            open(marker, "w").close()
+            return Broken(b"y" * 50)
+        return copying.open_archive(source)
+
+    archives = spark.createDataFrame([("in/good.csv", good), ("bad.csv", bad)], "file string, source string").coalesce(1)
+    found = {r.file: r for r in transfer.land_files(archives, str(tmp_path / "out"), flaky, backoff_s=0).collect()}
+    assert (found["in/good.csv"].status, found["in/good.csv"].bytes) == ("landed", 4000)
+    assert (found["bad.csv"].status, found["bad.csv"].attempts, found["bad.csv"].error) == ("failed", 3, "ConnectionError: lost")
+    assert sum(r.attempts for r in found.values()) in (4, 5)
+    assert [p.name for p in (tmp_path / "out").rglob("*") if p.is_file()] == ["good.csv"]
+    assert (tmp_path / "out/in/good.csv").read_bytes() == b"a,b\n" * 1000
+
+
+def test_mirror_takes_each_delivery_once(spark, tmp_path):
+    at = lambda day: dt.datetime(2025, 1, day)
+    first, other = _archive(tmp_path / "1.gz", b"\xef\xbb\xbfone\n\n"), _archive(tmp_path / "2.gz", b"two\n")
+    rows = [("a.csv", at(1), first), ("a.csv", at(2), first), ("a.csv", at(3), other), ("b.csv", at(1), other), ("c.csv", at(1), "/none.gz")]
+    target, copies = str(tmp_path / "mirror"), str(tmp_path / "copies")
+
+    def run(rows):
+        deliveries = spark.createDataFrame(rows, "file string, arrived_at timestamp_ntz, source string")
+        found = transfer.mirror_files(deliveries, target, copies, backoff_s=0).collect()
+        return {r.file: (r.deliveries, r.writes, r.changed_at, r.bytes, r.md5) for r in found}
+
+    md5 = hashlib.md5(b"two\n").hexdigest()
+    assert run([]) == {}
+    expected = {"a.csv": (3, 2, at(3), 4, md5), "b.csv": (1, 1, at(1), 4, md5)}
+    assert run(rows) == expected and run(rows) == expected
+    assert [(r.file, r.runs) for r in transfer.failed_copies(spark, copies).collect()] == [("c.csv", 2)]
+    assert run([*rows, ("a.csv", at(4), other), ("b.csv", at(5), first)])["a.csv"] == (4, 2, at(3), 4, md5)
+    assert (tmp_path / "mirror/b.csv").read_bytes() == b"\xef\xbb\xbfone\n\n"
+    assert sorted(p.name for p in (tmp_path / "mirror").iterdir()) == ["a.csv", "b.csv"]
 
 
 def test_fetch_retries_then_falls_back(spark, tmp_path):

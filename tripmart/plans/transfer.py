@@ -2,25 +2,31 @@
 
 * :func:`period_manifest` derives file and table names for every service and
   month of a range (``yyyy-MM`` in file names, ``yyyy_MM`` in table names);
-* :func:`land_files` lands each monthly file of the raw tables in storage as
-  decompressed CSV with a header, one file per month, and reports what landed;
+* :func:`land_files` copies compressed source files to storage, decompressed, and
+  reports what landed; :func:`mirror_files` keeps such copies up to date as files are
+  delivered anew;
 * :func:`fetch_payloads` fetches the pages of a table of URLs, substituting a
   feed's fixed payload when a fetch fails.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripmart.functions.dates import file_month
+from tripmart.operators import copying
 from tripmart.schemas import LAYOUTS
 from tripmart.session import work_dir
+from tripmart.sinks.tables import append_rows, create_table_if_absent, single_writer
 from tripmart.sources import fetch
 from tripmart.sources.tables import raw_trips
 
+log = logging.getLogger(__name__)
+
 # Body used when a products page cannot be fetched: an empty page.
 FALLBACK_PRODUCTS = '{"products": [], "total": 0, "skip": 0, "limit": 30}'
 FALLBACKS = {"products": FALLBACK_PRODUCTS}
@@ -59,34 +65,50 @@ def checked_manifest(
     )
 
 
-def land_files(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Land every monthly file of both services as CSV in storage; one row per file with its size."""
-    base = target or work_dir(spark, "landing")
-    for s, lay in LAYOUTS.items():
-        rows = raw_trips(spark, sf_dir, s)
-        (
-            rows.repartition("filename")
-            .write.mode("overwrite")
-            .option("header", "true")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-            .partitionBy("filename")
-            .csv(f"{base}/{s}")
-        )
-    landed = spark.read.option("header", "true").csv(f"{base}/*/filename=*")
-    sizes = landed.select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"/(yellow|green)/filename=", 1).alias("service"),
-        F.regexp_extract(F.col("_metadata.file_path"), r"filename=([^/]+)/", 1).alias("file_name"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_size").alias("bytes"),
-    )
-    per_file = sizes.groupBy("service", "file_name", "path", "bytes").agg(F.count(F.lit(1)).alias("rows"))
-    summary = per_file.groupBy("service", "file_name").agg(
-        F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("parts")
-    )
-    return summary.select(
-        "service", file_month("file_name").alias("month"), "file_name", "bytes", "rows", "parts",
-        F.lit("landed").alias("status"),
+def mirror_files(
+    deliveries: DataFrame, target: str, copies: str, opener: copying.Opener = copying.open_archive, backoff_s: float = 1.0
+) -> DataFrame:
+    """Keep decompressed copies of delivered archives below ``target``; one row per file.
+
+    ``deliveries`` has ``file`` (the name of the copy), ``arrived_at`` and ``source`` (the archive).  Each is taken once:
+    the table at ``copies`` records it, and a later run goes on with what is new or has failed.  A delivery that
+    equals the stored copy is not written again.  Null files and sources are left out.
+    """
+    spark = deliveries.sparkSession
+    with single_writer(copies):
+        done = create_table_if_absent(spark, copies, StructType.fromDDL(copying.COPY_SCHEMA)).where("error is null")
+        wanted = deliveries.where("file is not null and source is not null").select("file", "arrived_at", "source").distinct()
+        new = wanted.join(done.select("file", "arrived_at"), ["file", "arrived_at"], "left_anti")
+        stored = done.where("written").groupBy("file").agg(F.max_by("md5", "arrived_at").alias("stored_md5"))
+        append_rows(copying.copy_deliveries(new.join(stored, "file", "left"), target, opener, backoff_s=backoff_s), copies)
+    failed = failed_copies(spark, copies).count()
+    if failed:
+        log.warning("%d deliveries could not be copied; see failed_copies", failed)
+    good = spark.read.parquet(copies).where("error is null")
+    last = F.max(F.when(F.col("written"), F.struct("arrived_at", "bytes", "md5")))
+    found = good.groupBy("file").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.count_if("written").alias("writes"), last.alias("last")
     )
+    return found.select("file", "deliveries", "writes", F.col("last.arrived_at").alias("changed_at"), "last.bytes", "last.md5")
+
+
+def failed_copies(spark: SparkSession, copies: str) -> DataFrame:
+    """Deliveries that no run has copied so far: ``file``, ``arrived_at``, the runs that tried and the latest ``error``."""
+    tried = spark.read.parquet(copies).groupBy("file", "arrived_at")
+    tried = tried.agg(F.count("error").alias("runs"), F.max("error").alias("error"), F.count_if(F.col("error").isNull()).alias("good"))
+    return tried.where("good = 0").drop("good")
+
+
+def land_files(archives: DataFrame, target: str, opener: copying.Opener = copying.open_archive, backoff_s: float = 1.0) -> DataFrame:
+    """Copy each archive of ``archives`` (``file``, ``source``) decompressed to ``target``; one row per file with its status.
+
+    Files are replaced whatever ``target`` holds.  The copies are made once, and the report is read from their record.
+    """
+    rows = archives.select("file", "source", F.lit(None).cast("timestamp_ntz").alias("arrived_at"), F.lit(None).cast("string").alias("stored_md5"))
+    report = work_dir(archives.sparkSession, "landed_files")
+    copying.copy_deliveries(rows, target, opener, backoff_s=backoff_s).write.parquet(report)
+    status = F.when(F.col("error").isNull(), "landed").otherwise("failed").alias("status")
+    return archives.sparkSession.read.parquet(report).select("file", "bytes", "md5", "attempts", status, "error")
 
 
 def fetch_payloads(
