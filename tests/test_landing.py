@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tripmart.plans import landing, landing_sql
@@ -28,6 +30,16 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name, job,
     assert_same_rows(job(spark, odd_dir), duck_odd, sql)
 
 
+def test_rejected_lines_are_kept(spark, tmp_path):
+    # Made-up delivery: a header, a good line, a short one and one with text for an amount.
+    good = "1,2025-01-01 10:00:00,2025-01-01 10:05:00,1,1.0,1,N,1,2,1,5.0,0,0,0,0,0,5.0,0"
+    lines = ["VendorID", good, "1,2,3", good.replace("5.0", "N/A"), ""]
+    rows = [("landing/yellow/2025/01/a.csv.gz", dt.datetime(2025, 2, 1), i + 1, line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "path string, arrived_at timestamp_ntz, line_no bigint, line string").write.parquet(str(tmp_path / "landed_lines.parquet"))
+    assert landing.bulk_ingest(spark, str(tmp_path), rejects=str(tmp_path / "rejects")).count() == 1
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "rejects")).collect())) == [(rows[i][0], i + 1, lines[i]) for i in (2, 3)]
+
+
 def test_some_deliveries_are_rejected_and_some_accepted(spark, sf_dir):
     statuses = {r.status for r in landing.validate_landed_pieces(spark, sf_dir).collect()}
     assert statuses <= {"accepted", "rejected"}

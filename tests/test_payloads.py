@@ -45,6 +45,14 @@ def test_absent_null_and_present_keys(spark):
     assert [(r.brand, r.price) for r in got] == [("N/A", "3"), (None, "4.5"), ("Acme", "5")]
 
 
+def test_numbers_stay_as_written(spark):
+    body = '{"products": [{"price": 2.00}, 7, {"price":\n1e2, "brand": "a\\n\\u00e9{"}, "x", null, {"price": -0.50, "brand": [1.0, 2]}]}'
+    resp = _responses(spark, [("products", 200, body), ("products", 200, '{"products": 5}'), ("products", 200, "{}")])
+    found = payloads.project_records(payloads.exact_product_records(resp), ["brand", "price"]).orderBy("position").collect()
+    none = ("N/A", "N/A")  # what is no object has no fields
+    assert [(r.brand, r.price) for r in found] == [("N/A", "2.00"), none, ("a\né{", "1e2"), none, none, ("[1.0, 2]", "-0.50")]
+
+
 def test_unusable_responses_are_classified(spark):
     resp = _responses(
         spark,

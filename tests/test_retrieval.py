@@ -16,6 +16,13 @@ def test_top_k_matches_brute_force(spark, request, folder):
     assert_same_rows(retrieval.retrieve_top_k(spark, path), duck_for(path), retrieval_sql.RETRIEVE_TOP_K_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_search_index(spark, request, folder, tmp_path):
+    path = request.getfixturevalue(folder)
+    spark.createDataFrame([("gone", 1)], "term string, doc_id bigint").write.parquet(str(tmp_path / "index"))
+    assert_same_rows(retrieval.search_index(spark, path, str(tmp_path / "index")), duck_for(path), retrieval_sql.SEARCH_INDEX_SQL)
+
+
 def test_grounded_prompts(spark, sf_dir, duck):
     assert_same_rows(retrieval.grounded_prompts(spark, sf_dir), duck, retrieval_sql.GROUNDED_PROMPTS_SQL)
 

@@ -58,7 +58,7 @@ def record_maps(body: Column | str, key: str) -> Column:
     """The elements of the array at top-level ``key``, each as ``map<string,string>`` (field texts).
 
     An element that is no object has no fields: its map is null.  The parser writes a fraction without needless
-    zeros at its end (2.00 as 2.0).
+    zeros at its end (2.00 as 2.0); :func:`tripmart.sources.files.read_json_texts` keeps it.
     """
     elements = F.from_json(as_column(body), f"struct<`{key}`: array<string>>")[key]
     return F.transform(elements, lambda e: F.from_json(e, "map<string,string>"))

@@ -25,6 +25,7 @@ from tripmart.functions.json import (
 )
 from tripmart.session import work_dir
 from tripmart.sinks.tables import overwrite_table
+from tripmart.sources.files import read_json_texts
 from tripmart.sources.tables import read_source
 
 NOT_AVAILABLE = "Not available"
@@ -70,6 +71,14 @@ def product_records(resp: DataFrame) -> DataFrame:
     return pages.select("response_id", F.posexplode(record_maps("body", "products")).alias("position", "record"))
 
 
+def exact_product_records(resp: DataFrame) -> DataFrame:
+    """``product_records`` with every number as written; pages and records are parsed once, through files."""
+    pages = read_json_texts(usable(resp, "products").select("response_id", "body"), "body", "struct<products: array<string>>")
+    found = pages.select("response_id", F.posexplode("body.products").alias("position", "record"))
+    fields = F.when(is_json_object(parse_body("record")), F.col("record"))  # what is no object has no fields
+    return read_json_texts(found.withColumn("record", fields), "record", "map<string,string>")
+
+
 def project_records(recs: DataFrame, fields: Sequence[str], default: str = ABSENT) -> DataFrame:
     """One text column per field; absent keys get ``default``, JSON nulls stay null."""
     return recs.select(
@@ -88,7 +97,7 @@ def project_products_json(
     spark: SparkSession, sf_dir: str, fields: Sequence[str] = ("brand", "price"), target: str | None = None
 ) -> DataFrame:
     """Flatten product pages into one record per product with a run-time field list."""
-    projected = project_records(product_records(responses(spark, sf_dir)), list(fields))
+    projected = project_records(exact_product_records(responses(spark, sf_dir)), list(fields))
     write_json_lines(projected, target or work_dir(spark, "products_json"))
     return projected
 
@@ -126,7 +135,7 @@ def brand_price_report(
     spark: SparkSession, sf_dir: str, records_target: str | None = None, report_target: str | None = None
 ) -> DataFrame:
     """Average product price per brand, highest first; the projected records and the report are stored."""
-    projected = project_records(product_records(responses(spark, sf_dir)), ["brand", "price"])
+    projected = project_records(exact_product_records(responses(spark, sf_dir)), ["brand", "price"])
     write_json_lines(projected, records_target or work_dir(spark, "brand_price_records"))
     path = report_target or work_dir(spark, "brand_price_report")
     overwrite_table(rank_brands(brand_price_groups(projected)), path)

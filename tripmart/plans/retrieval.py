@@ -2,6 +2,7 @@
 
 * :func:`embed_documents` turns every note into a sparse term-count vector and
   replaces the index with them;
+* :func:`search_index` stores which terms occur in which notes, and how strongly;
 * :func:`retrieve_top_k` finds each question's three most similar notes;
 * :func:`grounded_prompts` assembles system message, retrieved context and
   question into one prompt per question;
@@ -24,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.retrieval import term_vectors, top_k_documents
+from tripmart.operators.retrieval import term_vectors, terms_of, top_k_documents
 from tripmart.session import work_dir
 from tripmart.sinks.tables import append_rows, overwrite_table, read_table, single_writer
 from tripmart.sources.tables import read_source
@@ -46,6 +47,33 @@ def embed_documents(spark: SparkSession, sf_dir: str, index: str | None = None)
     return spark.read.parquet(path)
 
 
+def build_search_index(documents: DataFrame) -> DataFrame:
+    """One row per term and document of ``documents`` (``doc_id``, ``body``): how strongly the term stands for it.
+
+    ``weight`` is the term's share of the document's vector, so the cosine of two documents is the sum of the products
+    of their weights.  ``documents`` counts those that hold the term, and no weight of the term exceeds ``max_weight``.
+    """
+    counts = documents.select("doc_id", F.explode(terms_of(F.col("body"))).alias("term"))
+    counts = counts.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("occurrences"))
+    lengths = counts.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("occurrences") * F.col("occurrences"))).alias("length"))
+    return counts.join(lengths, "doc_id").select("term", "doc_id", "occurrences", (F.col("occurrences") / F.col("length")).alias("weight"))
+
+
+def search_index(spark: SparkSession, sf_dir: str, index: str | None = None) -> DataFrame:
+    """Store the index of all notes, replacing the earlier one: postings by term, each with the term's statistics.
+
+    The postings are stored first, so texts are read once; a term in very many notes is counted in parts.
+    """
+    path = work_dir(spark, "postings")
+    build_search_index(read_source(spark, sf_dir, "knowledge_docs")).write.parquet(path)
+    postings = spark.read.parquet(path)
+    terms = postings.groupBy("term").agg(F.count(F.lit(1)).alias("documents"), F.max("weight").alias("max_weight"))
+    path = index or work_dir(spark, "search_index")
+    # Sorted by term, so that a search for some terms skips most row groups.
+    overwrite_table(postings.join(terms, "term").sort("term", "doc_id"), path)
+    return spark.read.parquet(path)
+
+
 def retrieve_top_k(spark: SparkSession, sf_dir: str, k: int = 3, index: str | None = None) -> DataFrame:
     """Each question's ``k`` most similar notes by cosine of term counts, ties by lower doc_id."""
     documents = spark.read.parquet(index) if index else document_vectors(spark, sf_dir)

@@ -48,3 +48,15 @@ SELECT p.prompt_id,
     || chr(10) || chr(10) || 'Question: ' || p.question AS prompt
 FROM chat_prompts p LEFT JOIN ctx USING (prompt_id)
 """
+
+SEARCH_INDEX_SQL = f"""
+WITH t AS (SELECT doc_id, unnest({_TERMS.format(col="body")}) AS term FROM knowledge_docs),
+c AS (SELECT term, doc_id, count(*) AS occurrences FROM t GROUP BY term, doc_id),
+w AS (
+  SELECT term, doc_id, occurrences,
+    occurrences / sqrt(CAST(sum(occurrences * occurrences) OVER (PARTITION BY doc_id) AS DOUBLE)) AS weight
+  FROM c)
+SELECT term, doc_id, occurrences, weight, count(*) OVER (PARTITION BY term) AS documents,
+  max(weight) OVER (PARTITION BY term) AS max_weight
+FROM w
+"""
