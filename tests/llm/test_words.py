@@ -34,7 +34,7 @@ def test_pieces_like_the_library(codec, texts):
     texts = [*TEXTS, *texts]
     ids = codec.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [codec.model.encode(t or "") for t in texts]
-    assert codec.decode(ids) == [codec.model.decode(row) for row in ids.to_pylist()]
+    assert piece_bpe.decoded_texts(codec.model, ids) == [codec.model.decode(row) for row in ids.to_pylist()]
 
 
 def test_pieces_of_a_table(spark, codec):

@@ -132,9 +132,10 @@ class PieceCodec:
         starts = ends[np.searchsorted(begins, offsets)].astype(np.int32)
         return pa.ListArray.from_arrays(starts, pool[spans((np.cumsum(sizes) - sizes)[codes], lengths)])
 
-    def decode(self, ids: pa.ListArray) -> list[str]:
-        offsets, values = ids.offsets.to_pylist(), ids.values.to_numpy()
-        return [self.model.decode(values[a:b].tolist()) for a, b in zip(offsets, offsets[1:])]
+
+def decoded_texts(model: SentencePieceProcessor, ids: pa.ListArray) -> list[str]:
+    offsets, values = ids.offsets.to_pylist(), ids.values.to_numpy()
+    return [model.decode(values[a:b].tolist()) for a, b in zip(offsets, offsets[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -164,10 +165,12 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = piece_codec(model_file)
+        model = SentencePieceProcessor(model_file=model_file)
         for batch in batches:
-            decoded = pa.array(codec.decode(batch.column("ids")), pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), decoded], ["doc_id", "ids", "decoded"])
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                decoded = pa.array(decoded_texts(model, part.column("ids")), pa.string())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), decoded], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, decoded string")
 
