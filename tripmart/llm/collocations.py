@@ -98,22 +98,22 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words,
         yield langs, words, _salts(langs), prefix_sums(words.data)
 
 
-def _counter(sizes: tuple[int, ...], known: np.ndarray | None, within: int) -> Callable:
-    """Counts the fingerprints of phrases whose parts of ``within`` words are all ``known``."""
+def _counter(size: int, shorter: np.ndarray | None) -> Callable:
+    """Counts the fingerprints of phrases of ``size`` words.
+
+    Given the map of frequent phrases that are one word ``shorter``, only phrases are counted that begin and end with one.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words, salt, sums in _read(batches):
-            good = np.ones(len(words.start), bool)
-            if known is not None:
-                first, found = fingerprints(words, salt, within, sums)
-                good[:] = False
-                good[first] = in_map(known, found)
-            for size in sizes:
-                first, found = fingerprints(words, salt, size, sums)
-                if known is not None:
-                    found = found[np.logical_and.reduce([good[first + i] for i in range(size - within + 1)])]
-                found, n = np.unique(found, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["fingerprint", "n"])
+            first, found = fingerprints(words, salt, size, sums)
+            if shorter is not None:
+                places, parts = fingerprints(words, salt, size - 1, sums)
+                good = np.zeros(len(words.start), bool)
+                good[places] = in_map(shorter, parts)
+                found = found[good[first] & good[first + 1]]
+            found, n = np.unique(found, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["fingerprint", "n"])
 
     return count
 
@@ -182,11 +182,10 @@ def phrase_counts(docs: DataFrame, least: int, longest: int = 4) -> DataFrame:
     The row with no words has the number of all words of the language.  See ``collocations`` for what a phrase is.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    known = _frequent(docs, least, _counter((1,), None, 1))
-    pairs = _frequent(docs, least, _counter((2,), known, 1))
-    known |= pairs
-    if longest > 2:
-        known |= _frequent(docs, least, _counter(tuple(range(3, longest + 1)), pairs, 2))
+    known, shorter = np.zeros(MAP_BITS // 64, np.uint64), None
+    for size in range(1, longest + 1):
+        shorter = _frequent(docs, least, _counter(size, shorter))
+        known |= shorter
     found = docs.mapInArrow(_phrase_reader(longest, known), "lang string, phrase string, words int, n bigint")
     counts = found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     return counts.where((F.col("n") >= least) | (F.col("words") == 0))
