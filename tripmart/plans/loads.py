@@ -5,9 +5,10 @@ Two load flavours exist:
 * the *database load* (:func:`load_month`): rows keep their file types and get
   a seven-field hex fingerprint; each file is staged, stamped with its file
   name and merged insert-only into one raw table;
-* the *cloud load* (:func:`load_month_partitioned`): rows get a five-field
-  binary digest, decimal amounts and a ``pickup_date``; each file becomes a
-  per-month table that is merged insert-only into a day-partitioned table.
+* the *cloud load* (:func:`load_month_partitioned`): rows are read through an
+  external table over the month's CSV files and get a five-field binary
+  digest, decimal amounts and a ``pickup_date``; each file becomes a per-month
+  table that is merged insert-only into a day-partitioned table.
 
 Files are processed one at a time in file-name order because a row is new
 only relative to earlier files.  :func:`backfill_months` computes the same
@@ -29,6 +30,7 @@ from tripmart.operators.merge import first_file_rows, flag_first_file_rows, inse
 from tripmart.schemas import CLOUD_DECIMAL, DECIMAL, LAYOUTS, Layout, layout
 from tripmart.session import work_dir
 from tripmart.sinks.tables import create_table_if_absent, overwrite_table, with_comments
+from tripmart.sources.files import MONTHLY_CSV, external_csv_table, write_monthly_csv
 from tripmart.sources.tables import raw_trips
 
 LINEAGE_COMMENTS = {
@@ -164,9 +166,18 @@ def pruning_filter(batch: DataFrame) -> Column | None:
 
 
 def replace_month_table(rows: DataFrame, lay: Layout, base: str, filename: str) -> str:
-    """Create or replace the per-month table of one file; returns its path."""
-    path = f"{base}/{month_table_name(lay, filename)}"
-    overwrite_table(with_comments(with_binary_digest(rows, lay, pickup_date=False), _comments(lay)), path)
+    """Create or replace the per-month table of one file; returns its path.
+
+    The file is laid out as CSV and read through an external table, which exists only while it is read.
+    """
+    spark, table = rows.sparkSession, month_table_name(lay, filename)
+    files = work_dir(spark, f"{table}_csv")
+    write_monthly_csv(rows.select(*lay.names), files)
+    external = files.rsplit("/", 1)[-1].replace("-", "_")
+    month = external_csv_table(spark, external, files, lay, **MONTHLY_CSV).withColumn("filename", F.lit(filename))
+    path = f"{base}/{table}"
+    overwrite_table(with_comments(with_binary_digest(month, lay, pickup_date=False), _comments(lay)), path)
+    spark.sql(f"DROP TABLE `{external}`")
     return path
 
 
