@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from tripmart.operators import retrieval as operators
 from tripmart.operators.retrieval import term_vectors, top_k_documents
 from tripmart.plans import retrieval, retrieval_sql
 
@@ -37,6 +40,31 @@ def test_blocks_of_any_size_give_the_same_result(spark, sf_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_blocks_that_cannot_win_are_skipped(spark, tmp_path, monkeypatch):
+    # Made-up notes on ten subjects, eight notes each, that also share common words; one question on each subject.
+    notes = [(i, f"the notes of subject{i % 10} " + f"subject{i % 10} " * (i // 10)) for i in range(80)]
+    docs = spark.createDataFrame(notes, "doc_id long, body string")
+    asked = [(s, f"what do the notes of subject{s} say") for s in range(10)] + [(10, "the"), (11, "nothing shared"), (12, "")]
+    vectors = term_vectors(docs, "doc_id", "body")
+    qs = term_vectors(spark.createDataFrame(asked, "prompt_id long, question string"), "prompt_id", "question")
+    compared, compare = [], operators.compare_blocks
+
+    def counted(pairs, *rest):
+        compared.append(pairs.where("prompt_id < 10").count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(operators, "compare_blocks", counted)
+    whole = top_k_documents(qs, vectors, 3).collect()
+    assert compared.pop() == 10
+    retrieval.build_search_index(docs).write.parquet(str(tmp_path / "postings"))
+    postings = spark.read.parquet(str(tmp_path / "postings"))
+    index = postings.join(postings.groupBy("term").agg(F.count("*").alias("documents")), "term")
+    for given in (None, index):
+        compared.clear()
+        assert sorted(top_k_documents(qs, vectors, 3, block=8, index=given).collect()) == sorted(whole)
+        assert compared[0] == 10 and sum(compared) <= 50  # of 100 pairs of a question and a block
+
+
 def test_few_documents_and_termless_questions(spark):
     # Made-up notes and questions for the test.
     docs = spark.createDataFrame([(7, "Río y mar"), (3, "...")], "doc_id long, body string")

@@ -5,10 +5,11 @@ vector holds its term counts; the score of a question and a document is the
 cosine of their vectors (0 when either has no terms).
 
 Common words make nearly every question share a term with nearly every
-document, so joining on terms would shuffle almost all pairs.  Instead both
-sides are dealt into blocks.  A task multiplies one block of questions with one
-block of documents and passes on only the k best documents of each question;
-these are merged at the end.  No word is a key, so none can be a hot one.
+document, so joining on terms would shuffle almost all pairs.  Instead documents
+on like subjects are put into one block, and the largest weight of each term in a
+block bounds what any document in it can score.  Each question is first compared
+with its most promising block, then only with blocks that can still reach its k-th
+best score.  A task multiplies one block of questions with one block of documents.
 
 Ties rank by lower document ID, also among documents with score 0.
 """
@@ -88,32 +89,79 @@ def _entries(vectors: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return rows, np.concatenate(vectors["terms"].to_list()).astype(object), np.concatenate(vectors["counts"].to_list())
 
 
-def _blocks(vectors: DataFrame, id_col: str, count: int, mine: str, other: str, others: int) -> DataFrame:
-    """The vectors in ``count`` blocks, each repeated for every one of the ``others`` blocks of the other side."""
-    return vectors.select(
-        id_col, "norm", F.map_keys("vector").alias("terms"), F.map_values("vector").alias("counts"),
-        F.pmod(F.xxhash64(id_col), F.lit(count)).cast("int").alias(mine),
-        F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other),
-    )
+def postings_of(documents: DataFrame) -> DataFrame:
+    """``term``, ``doc_id``, ``weight`` (share of the vector) and ``documents`` (how many hold the term)."""
+    postings = documents.select("doc_id", "norm", F.explode("vector").alias("term", "tf"))
+    postings = postings.select("term", "doc_id", (F.col("tf") / F.col("norm")).alias("weight")).distinct()
+    return postings.join(postings.groupBy("term").agg(F.count(F.lit(1)).alias("documents")), "term")
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def by_subject(documents: DataFrame, index: DataFrame, blocks: int, total: int) -> DataFrame:
+    """The documents with a ``d_block``: those that share their most telling term stand together."""
+    telling = F.col("weight") * F.log(F.lit(float(total + 1)) / F.col("documents"))
+    subjects = index.groupBy("doc_id").agg(F.max_by("term", telling).alias("subject"))
+    ordered = documents.join(subjects, "doc_id", "left").repartitionByRange(blocks, "subject", "doc_id")
+    return ordered.drop("subject").withColumn("d_block", F.spark_partition_id())
+
+
+def block_bounds(questions: DataFrame, documents: DataFrame, index: DataFrame) -> DataFrame:
+    """``prompt_id``, ``d_block`` and ``bound``, which no score in the block exceeds; blocks without a common term are absent."""
+    places = documents.select("doc_id", "d_block").distinct()
+    peaks = index.join(places, "doc_id").groupBy("d_block", "term").agg(F.max("weight").alias("peak"))
+    terms = questions.select("prompt_id", "norm", F.explode("vector").alias("term", "tf"))
+    shares = terms.select("prompt_id", "term", (F.col("tf") / F.col("norm")).alias("share")).distinct()
+    reach = F.sum(F.col("share") * F.col("peak")) * (1 + 1e-9)  # above any error of rounding
+    return shares.join(peaks, "term").groupBy("prompt_id", "d_block").agg(reach.alias("bound"))
+
+
+def compare_blocks(pairs: DataFrame, questions: DataFrame, documents: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` documents with a common term in each block that ``pairs`` (``prompt_id``, ``d_block``) names."""
+    columns = [F.map_keys("vector").alias("terms"), F.map_values("vector").alias("counts")]
+    q = questions.join(pairs, "prompt_id").select("prompt_id", "norm", "q_block", "d_block", *columns)
+    wanted = q.select(F.col("q_block").alias("asking"), F.col("d_block").alias("place")).distinct()
+    d = documents.join(wanted, F.col("d_block") == F.col("place")).select("doc_id", "norm", "asking", "place", *columns)
+    groups = q.groupBy("q_block", "d_block").cogroup(d.groupBy("asking", "place"))
+    return groups.applyInPandas(_block_search(k), "prompt_id long, doc_id long, score double").where("score > 0")
 
 
-def top_k_documents(questions: DataFrame, documents: DataFrame, k: int = 3, block: int = BLOCK) -> DataFrame:
+def top_k_documents(
+    questions: DataFrame, documents: DataFrame, k: int = 3, block: int = BLOCK, index: DataFrame | None = None
+) -> DataFrame:
     """For each question vector, its ``k`` best documents: (prompt_id, rank, doc_id, score).
 
     ``questions`` has (prompt_id, vector, norm); ``documents`` (doc_id, vector, norm).  ``block`` is the mean number of
-    vectors in a block; it changes the size of the tasks, never the result.
+    vectors in a block; it changes the size of the tasks, never the result.  ``index`` may give the documents' postings
+    (``term``, ``doc_id``, ``weight``, ``documents``), which are computed otherwise.
     """
-    # Counting and searching both need the vectors; writing them once keeps texts from being tokenised again.
-    path = work_dir(questions.sparkSession, "retrieval_vectors")
-    sides = []
-    for name, vectors in (("questions", questions), ("documents", documents)):
-        vectors.write.parquet(f"{path}/{name}")
-        stored = vectors.sparkSession.read.schema(vectors.schema).parquet(f"{path}/{name}")
-        sides.append((stored, max(1, -(-stored.count() // block))))
-    (questions, q_blocks), (documents, d_blocks) = sides
-    q = _blocks(questions, "prompt_id", q_blocks, "q_block", "d_block", d_blocks).groupBy("q_block", "d_block")
-    d = _blocks(documents, "doc_id", d_blocks, "d_block", "q_block", q_blocks).groupBy("q_block", "d_block")
-    found = q.cogroup(d).applyInPandas(_block_search(k), "prompt_id long, doc_id long, score double")
+    # Later steps need the vectors more than once; writing them keeps texts from being tokenised again.
+    path = work_dir(questions.sparkSession, "retrieval")
+    questions, documents = _stored(questions, f"{path}/questions"), _stored(documents, f"{path}/documents")
+    asked, total = questions.count(), documents.count()
+    q_block = F.pmod(F.xxhash64("prompt_id"), F.lit(max(1, -(-asked // block)))).cast("int")
+    questions = questions.withColumn("q_block", q_block)
+    if total <= block:
+        pairs = questions.select("prompt_id", F.lit(0).alias("d_block")).distinct()
+        found = compare_blocks(pairs, questions, documents.withColumn("d_block", F.lit(0)), k)
+    else:
+        index = _stored(postings_of(documents), f"{path}/postings") if index is None else index
+        documents = _stored(by_subject(documents, index, -(-total // block), total), f"{path}/blocks")
+        bounds = _stored(block_bounds(questions, documents, index), f"{path}/bounds")
+        first = bounds.groupBy("prompt_id").agg(F.max_by("d_block", F.struct("bound", "d_block")).alias("d_block"))
+        found = _stored(compare_blocks(first, questions, documents, k), f"{path}/first")
+        reached = found.groupBy("prompt_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("reached"))
+        others = bounds.join(first, ["prompt_id", "d_block"], "left_anti").join(reached, "prompt_id", "left")
+        others = others.where(F.col("bound") >= F.coalesce("reached", F.lit(0.0))).select("prompt_id", "d_block")
+        found = found.union(compare_blocks(others, questions, documents, k))
+    found = _stored(found, f"{path}/found")
+    # Where fewer than k documents share a term, those with the lowest ids follow with score 0.
+    lowest = [r.doc_id for r in documents.select("doc_id").orderBy("doc_id").limit(k).collect()]
+    rest = questions.select("prompt_id", F.explode(F.lit(lowest).cast("array<bigint>")).alias("doc_id"))
+    rest = rest.join(found, ["prompt_id", "doc_id"], "left_anti").withColumn("score", F.lit(0.0))
     best = Window.partitionBy("prompt_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
-    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ranked = found.union(rest).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("prompt_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")

@@ -74,11 +74,16 @@ def search_index(spark: SparkSession, sf_dir: str, index: str | None = None) ->
     return spark.read.parquet(path)
 
 
-def retrieve_top_k(spark: SparkSession, sf_dir: str, k: int = 3, index: str | None = None) -> DataFrame:
-    """Each question's ``k`` most similar notes by cosine of term counts, ties by lower doc_id."""
-    documents = spark.read.parquet(index) if index else document_vectors(spark, sf_dir)
+def retrieve_top_k(
+    spark: SparkSession, sf_dir: str, k: int = 3, vectors: str | None = None, index: str | None = None
+) -> DataFrame:
+    """Each question's ``k`` most similar notes by cosine of term counts, ties by lower doc_id.
+
+    ``vectors`` and ``index`` may name what :func:`embed_documents` and :func:`search_index` stored for the same notes.
+    """
+    documents = spark.read.parquet(vectors) if vectors else document_vectors(spark, sf_dir)
     questions = term_vectors(read_source(spark, sf_dir, "chat_prompts"), "prompt_id", "question")
-    return top_k_documents(questions, documents, k)
+    return top_k_documents(questions, documents, k, index=spark.read.parquet(index) if index else None)
 
 
 def assemble_prompts(prompts: DataFrame, retrieved: DataFrame, docs: DataFrame, default_system: str) -> DataFrame:
