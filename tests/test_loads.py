@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tripmart.operators.merge import insert_only_merge
+from tripmart.operators.quality import parquet_profile
 from tripmart.plans import loads, loads_sql, quality, quality_sql
 from tripmart.schemas import YELLOW
 
@@ -116,3 +120,22 @@ def test_locations_collide_without_separator(spark):
     assert len(ids) == 1
     ids_sep = {r[0] for r in df.select(row_fingerprint_hex(YELLOW, separator="|")).collect()}
     assert len(ids_sep) == 2
+
+
+def test_merges_count_what_they_add(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "id int, name string")
+    target = str(tmp_path / "target")
+    assert insert_only_merge(rows, target, "id") == 3
+    assert insert_only_merge(rows, target, "id") == 0
+    assert insert_only_merge(rows.union(spark.createDataFrame([(3, "c")], rows.schema)), target, "id") == 1
+    assert insert_only_merge(rows.limit(0), target, "id") == 0
+
+
+def test_profile_reads_footers_or_scans_where_they_hold_no_counts(spark, tmp_path):
+    table = pa.table({"a": [1, None, 3], "B c": ["x", None, None]})
+    expected = [("a", 1, "bigint", 2, 3), ("B c", 2, "string", 1, 3)]
+    for name, statistics in (("with", True), ("without", False)):
+        pq.write_table(table, tmp_path / f"{name}.parquet", write_statistics=statistics)
+        before = spark.conf.get("spark.sql.sources.useV1SourceList")
+        assert [tuple(r) for r in parquet_profile(spark, str(tmp_path / f"{name}.parquet")).collect()] == expected
+        assert spark.conf.get("spark.sql.sources.useV1SourceList") == before

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.sinks.tables import append_rows, read_table, single_writer
@@ -27,8 +27,10 @@ def insert_only_merge(
     key: str,
     partition_by: Sequence[str] = (),
     target_filter: Column | None = None,
-) -> None:
-    """Append the rows of ``source`` whose ``key`` is not yet in the target table.
+) -> int:
+    """Append the rows of ``source`` whose ``key`` is not yet in the target table; returns how many.
+
+    They are counted while they are written.
 
     ``target_filter`` may restrict which target rows are compared (partition
     pruning); it must keep every row that could share a key with the batch.
@@ -41,7 +43,9 @@ def insert_only_merge(
         else:
             keys = target if target_filter is None else target.where(target_filter)
             new = anti_join_new_rows(source, keys, key)
-        append_rows(new, target_path, partition_by)
+        written = Observation()
+        append_rows(new.observe(written, F.count(F.lit(1)).alias("rows")), target_path, partition_by)
+    return written.get["rows"]
 
 
 def first_file_rows(rows: DataFrame, key: str, file_col: str = "filename") -> DataFrame:

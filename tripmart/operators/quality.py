@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: With these settings Spark answers counts over whole Parquet files from their footers.
+FOOTER_COUNTS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -37,6 +44,33 @@ def table_profile(df: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def parquet_profile(spark: SparkSession, path: str) -> DataFrame:
+    """The :func:`table_profile` of the Parquet table at ``path``, from file footers alone where they hold null counts.
+
+    Where a file lacks them, the table is scanned.
+    """
+    with _settings(spark, FOOTER_COUNTS):
+        profile = table_profile(spark.read.parquet(path))
+        try:
+            return spark.createDataFrame(profile.collect(), profile.schema)  # one row for each column of the table
+        except Py4JJavaError as failed:
+            if "aggregatePushdown" not in str(failed):
+                raise
+    return table_profile(spark.read.parquet(path))
+
+
 def table_ddl(schema: StructType) -> str:
     """Column list of a table as Spark SQL DDL text."""
     return ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString().upper()}" for f in schema.fields)

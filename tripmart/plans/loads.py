@@ -17,6 +17,7 @@ final table in a single job.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,8 @@ from tripmart.sinks.tables import create_table_if_absent, overwrite_table, with_
 from tripmart.sources.files import MONTHLY_CSV, external_csv_table, write_monthly_csv
 from tripmart.sources.tables import raw_trips
 
+log = logging.getLogger(__name__)
+
 LINEAGE_COMMENTS = {
     "unique_row_id": "Fingerprint of the row's identifying fields; the insert-only merge key",
     "filename": "Name of the monthly file the row was loaded from",
@@ -108,15 +111,17 @@ def month_pruning_filter(batch: DataFrame, column: str = "pickup_month") -> Colu
     return F.col(column).isin(months) | F.col(column).isNull()
 
 
-def load_file(rows: DataFrame, lay: Layout, target: str, staging: str) -> None:
-    """Stage one file's rows (replacing the previous staging), fingerprint them, merge insert-only."""
+def load_file(rows: DataFrame, lay: Layout, target: str, staging: str) -> int:
+    """Stage one file's rows (replacing the previous staging), fingerprint them, merge insert-only; returns the rows added."""
     spark = rows.sparkSession
     shaped = with_hex_fingerprint(rows, lay).withColumn("pickup_month", month_text(lay.pickup))
     overwrite_table(shaped, staging)
     batch = spark.read.parquet(staging)
-    insert_only_merge(
+    added = insert_only_merge(
         batch, target, "unique_row_id", partition_by=["pickup_month"], target_filter=month_pruning_filter(batch)
     )
+    log.info("%s: %d rows added", target, added)
+    return added
 
 
 def load_months(
@@ -197,13 +202,14 @@ def load_months_partitioned(
         month_path = replace_month_table(raw.where(F.col("filename") == name), lay, month_base, name)
         batch = spark.read.parquet(month_path).withColumn("pickup_date", calendar_date(lay.pickup))
         batch = with_comments(batch, _comments(lay))
-        insert_only_merge(
+        added = insert_only_merge(
             batch.hint("rebalance", "pickup_date"),
             target,
             "unique_row_id",
             partition_by=["pickup_date"],
             target_filter=pruning_filter(batch),
         )
+        log.info("%s: %d rows added to %s", name, added, target)
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 

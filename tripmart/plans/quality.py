@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tripmart.functions.casts import strict_int
 from tripmart.functions.dates import file_month, month_text
 from tripmart.functions.decoders import vendor_description
-from tripmart.operators.quality import infer_column_types, table_ddl, table_profile as profile_of
+from tripmart.operators.quality import infer_column_types, parquet_profile, table_ddl
 from tripmart.schemas import LAYOUTS, YELLOW
 from tripmart.session import work_dir
 from tripmart.sinks.tables import overwrite_partitions, replace_table
-from tripmart.sources.tables import raw_trips, read_source
+from tripmart.sources.tables import raw_trips, read_source, source_path
 
 log = logging.getLogger(__name__)
 
@@ -73,9 +73,8 @@ def vendor_descriptions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, sf_dir: str, table: str = "yellow_trips") -> DataFrame:
     """Column names, positions, types and non-null counts of a table; its DDL is logged."""
-    df = read_source(spark, sf_dir, table)
-    log.warning("DDL of %s: %s", table, table_ddl(df.schema))
-    return profile_of(df)
+    log.warning("DDL of %s: %s", table, table_ddl(read_source(spark, sf_dir, table).schema))
+    return parquet_profile(spark, source_path(sf_dir, table))
 
 
 def month_parquet_sink(
