@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tripmart.operators.id_filter import possible_ids, read_filter
 from tripmart.operators.merge import insert_only_merge
 from tripmart.operators.quality import parquet_profile
 from tripmart.plans import loads, loads_sql, quality, quality_sql
@@ -131,6 +132,30 @@ def test_merges_count_what_they_add(spark, tmp_path):
     assert insert_only_merge(rows.limit(0), target, "id") == 0
 
 
+@pytest.mark.parametrize("ids_per_block", [2730, 1_000_000])
+def test_filtered_merges_add_each_id_once(spark, tmp_path, ids_per_block):
+    # With a million ids for each block, the filter is far too small: nearly every new id passes for a known one.
+    target, per_month = str(tmp_path / "target"), 20_000
+
+    def batch(first):
+        ids = spark.range(first, first + 2 * per_month)
+        return ids.select(F.md5(F.col("id").cast("string")).alias("id"), F.when(F.col("id") % 2 == 0, "a").alias("part"))
+
+    def merge(rows):
+        return insert_only_merge(rows, target, "id", ["part"], filter_ids=True, ids_per_block=ids_per_block)
+
+    assert merge(batch(0)) == 2 * per_month
+    assert merge(batch(0)) == 0
+    new = batch(2 * per_month)
+    stored, blocks = read_filter(spark, target)
+    wrong = possible_ids(new, "id", "part", stored, blocks, None).count()
+    assert wrong > per_month if ids_per_block == 1_000_000 else wrong < 0.03 * per_month * 2
+    assert possible_ids(batch(0), "id", "part", stored, blocks, None).count() == 2 * per_month
+    assert merge(batch(per_month)) == per_month
+    assert merge(new) == per_month
+    assert spark.read.parquet(target).count() == spark.read.parquet(target).select("id").distinct().count() == 4 * per_month
+
+
 def test_profile_reads_footers_or_scans_where_they_hold_no_counts(spark, tmp_path):
     table = pa.table({"a": [1, None, 3], "B c": ["x", None, None]})
     expected = [("a", 1, "bigint", 2, 3), ("B c", 2, "string", 1, 3)]

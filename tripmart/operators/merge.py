@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.operators.id_filter import IDS_PER_BLOCK, add_ids, blocks_for, possible_ids, read_filter
+from tripmart.session import work_dir
 from tripmart.sinks.tables import append_rows, read_table, single_writer
 
 
@@ -21,12 +23,28 @@ def anti_join_new_rows(source: DataFrame, target_keys: DataFrame, key: str) -> D
     return source.join(target_keys.select(key), key, "left_anti")
 
 
+def shared_ids(target: DataFrame, key: str, possible: DataFrame) -> DataFrame | None:
+    """The ``possible`` ids that the target holds.
+
+    They are stored first, so that their size is known and the target's rows need no shuffle to meet them.
+    None where no id is possible.
+    """
+    spark = target.sparkSession
+    path, found = work_dir(spark, "possible_ids"), Observation()
+    possible.observe(found, F.count(F.lit(1)).alias("ids")).write.parquet(path)
+    if found.get["ids"] == 0:
+        return None
+    return target.select(key).join(spark.read.schema(possible.schema).parquet(path), key, "left_semi").distinct()
+
+
 def insert_only_merge(
     source: DataFrame,
     target_path: str,
     key: str,
     partition_by: Sequence[str] = (),
     target_filter: Column | None = None,
+    filter_ids: bool = False,
+    ids_per_block: int = IDS_PER_BLOCK,
 ) -> int:
     """Append the rows of ``source`` whose ``key`` is not yet in the target table; returns how many.
 
@@ -34,15 +52,26 @@ def insert_only_merge(
 
     ``target_filter`` may restrict which target rows are compared (partition
     pruning); it must keep every row that could share a key with the batch.
+    With ``filter_ids``, an empty table with one partition column gets a Bloom filter of its ids.  From then on
+    every merge keeps it up and compares only rows that the table may hold.
     """
     spark = source.sparkSession
+    partition = partition_by[0] if len(partition_by) == 1 else None
     with single_writer(target_path):
         target = read_table(spark, target_path, source.schema)
-        if target is None:
-            new = source
-        else:
-            keys = target if target_filter is None else target.where(target_filter)
-            new = anti_join_new_rows(source, keys, key)
+        filtered = partition and read_filter(spark, target_path, source.schema[partition].dataType.simpleString())
+        blocks = filtered[1] if filtered else None
+        if partition and filter_ids and not filtered and (target is None or target.isEmpty()):
+            blocks, target = blocks_for(source, partition, ids_per_block), None
+        keys = target if target is None or target_filter is None else target.where(target_filter)
+        if keys is not None and filtered:
+            keys = shared_ids(keys, key, possible_ids(source, key, partition, *filtered, target_filter))
+        new = source if keys is None else anti_join_new_rows(source, keys, key)
+        if blocks is not None:
+            # Before the rows: a run that stops in between leaves ids too many, never too few.
+            add_ids(source, key, partition, target_path, blocks)
+        if partition_by:
+            new = new.hint("rebalance", *partition_by)  # few files for each partition
         written = Observation()
         append_rows(new.observe(written, F.count(F.lit(1)).alias("rows")), target_path, partition_by)
     return written.get["rows"]

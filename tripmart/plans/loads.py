@@ -118,7 +118,12 @@ def load_file(rows: DataFrame, lay: Layout, target: str, staging: str) -> int:
     overwrite_table(shaped, staging)
     batch = spark.read.parquet(staging)
     added = insert_only_merge(
-        batch, target, "unique_row_id", partition_by=["pickup_month"], target_filter=month_pruning_filter(batch)
+        batch,
+        target,
+        "unique_row_id",
+        partition_by=["pickup_month"],
+        target_filter=month_pruning_filter(batch),
+        filter_ids=True,
     )
     log.info("%s: %d rows added", target, added)
     return added
@@ -203,11 +208,12 @@ def load_months_partitioned(
         batch = spark.read.parquet(month_path).withColumn("pickup_date", calendar_date(lay.pickup))
         batch = with_comments(batch, _comments(lay))
         added = insert_only_merge(
-            batch.hint("rebalance", "pickup_date"),
+            batch,
             target,
             "unique_row_id",
             partition_by=["pickup_date"],
             target_filter=pruning_filter(batch),
+            filter_ids=True,
         )
         log.info("%s: %d rows added to %s", name, added, target)
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
