@@ -156,6 +156,16 @@ def test_filtered_merges_add_each_id_once(spark, tmp_path, ids_per_block):
     assert spark.read.parquet(target).count() == spark.read.parquet(target).select("id").distinct().count() == 4 * per_month
 
 
+def test_ids_are_sought_in_their_own_partition_and_the_null_one(spark, tmp_path):
+    rows = spark.createDataFrame([("x", "a"), ("y", None), ("z", "b")], "id string, part string")
+    insert_only_merge(rows, str(tmp_path / "target"), "id", ["part"], filter_ids=True)
+    asked = spark.createDataFrame([("x", "b"), ("y", "b"), ("z", "b"), ("x", None), ("w", None)], rows.schema)
+    stored, blocks = read_filter(spark, str(tmp_path / "target"))
+    for part, known in (("b", ["y", "z"]), (None, ["x"])):
+        found = possible_ids(asked.where(F.col("part").eqNullSafe(F.lit(part))), "id", "part", stored, blocks, None)
+        assert sorted(r.id for r in found.collect()) == known
+
+
 def test_profile_reads_footers_or_scans_where_they_hold_no_counts(spark, tmp_path):
     table = pa.table({"a": [1, None, 3], "B c": ["x", None, None]})
     expected = [("a", 1, "bigint", 2, 3), ("B c", 2, "string", 1, 3)]
