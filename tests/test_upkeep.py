@@ -153,3 +153,8 @@ def test_catalogue_takes_the_latest_record(spark, tmp_path):
     assert (one.title, one.brand, one.price, one.lowest_price, one.highest_price) == ("C", None, None, 5.0, 7.5)
     assert str(one.first_seen) == "2024-01-01 00:00:00.000001" and str(one.last_seen) == "2024-01-02 00:00:00"
     assert (two.product_id, two.title, two.price, two.lowest_price) == (2, None, None, None)
+
+
+def test_discarded_trips_travel_once(spark, small_dir):
+    plan = star.dedup_dropped_rows(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -12,16 +12,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.fingerprints import surrogate_trip_id
 from tripmart.operators.staging import stage_trips, union_services
 from tripmart.operators.star import (
+    TRIP_KEY,
     build_dim_vendors,
     build_dim_zones,
     build_fct_trips,
     build_int_trips,
     failing_fares,
-    with_trip_id,
 )
-from tripmart.operators.dedup import discarded_rows
+from tripmart.operators.dedup import ascending_nulls_last, discarded_rows
 from tripmart.schemas import FCT_TRIPS_COLUMNS, GREEN, YELLOW
 from tripmart.session import work_dir
 from tripmart.sinks.tables import overwrite_table
@@ -133,19 +134,18 @@ def missing_vendor_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dedup_dropped_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rows the trip deduplication discarded, with the dropoff and fare of the row it kept."""
-    keyed = with_trip_id(int_trips_union(spark, sf_dir)).drop("payment_type_description")
-    kept = build_int_trips(int_trips_union(spark, sf_dir), read_source(spark, sf_dir, "payment_types")).drop(
-        "payment_type_description"
-    )
-    dropped = discarded_rows(keyed.select(*kept.columns), kept, "trip_id")
+    """Rows the trip deduplication discarded, with the dropoff and fare of the row it kept.
+
+    Rows that are equal in both have equal results here whichever of them is kept, so no further column is compared.
+    """
+    compared = ["dropoff_datetime", "fare_amount"]
+    trips = int_trips_union(spark, sf_dir).select(*TRIP_KEY, *compared)
+    dropped = discarded_rows(trips, TRIP_KEY, ascending_nulls_last(compared), compared)
     return dropped.select(
-        "trip_id",
+        surrogate_trip_id(*TRIP_KEY).alias("trip_id"),
         "service_type",
-        "dropoff_datetime",
-        "fare_amount",
-        F.col("kept_dropoff_datetime"),
-        F.col("kept_fare_amount"),
+        *compared,
+        *[f"kept_{c}" for c in compared],
     )
 
 
