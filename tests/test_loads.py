@@ -181,3 +181,9 @@ def test_few_resent_keys_cause_no_shuffle_of_rows(spark):
     first = first_file_rows(rows, "id")
     assert sorted(map(tuple, first.collect())) == [("x", "1"), ("x", "1"), ("y", "2")]
     assert "hashpartitioning" not in first._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_period_gets_one_file_however_the_rows_are_split(spark, small_dir, tmp_path):
+    spark.read.parquet(f"{small_dir}/yellow_trips.parquet").repartition(3).write.parquet(f"{tmp_path}/yellow_trips.parquet")
+    quality.month_parquet_sink(spark, str(tmp_path), str(tmp_path / "sink"))
+    assert {len(list(p.glob("*.parquet"))) for p in (tmp_path / "sink").glob("period=*")} == {1}

@@ -88,10 +88,11 @@ def month_parquet_sink(
     path = target or work_dir(spark, "yellow_by_month")
     rows = raw_trips(spark, sf_dir, "yellow")
     rows = rows.select(*YELLOW.names, "filename", file_month("filename").alias("period"))
-    overwrite_partitions(rows, path, ["period"])
+    # Dealt out by period, so that a task sorts the rows of few files and each period gets few files.
+    overwrite_partitions(rows.hint("rebalance", "period"), path, ["period"])
     again = rewrite_period or rows.agg(F.min("period")).first()[0]
     if again is not None:
-        overwrite_partitions(rows.where(F.col("period") == again), path, ["period"])
+        overwrite_partitions(rows.where(F.col("period") == again).hint("rebalance", "period"), path, ["period"])
     back = spark.read.parquet(path)
     return back.select(*YELLOW.names, "filename", F.col("period").cast("string").alias("period"))
 
