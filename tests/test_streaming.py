@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql.types import StructType
+
+from tripmart.operators.merge import SteadyMerge
 from tripmart.schemas import YELLOW
 from tripmart.streaming import landed
 
@@ -31,3 +34,15 @@ def test_late_trips_are_reported(spark, small_dir, tmp_path):
     skipped = [(1, "yellow_tripdata_2025-01-00002.csv", at) for at in ("2025-01-07 10:00:00", "None")]
     assert run() == (loaded, skipped)
     assert run() == (loaded, skipped)
+
+
+def test_small_batches_leave_one_file_of_ids_each(spark, tmp_path):
+    """A merge looks up what earlier batches added in one file for each of them, not in one for each day."""
+    table, schema = str(tmp_path / "table"), StructType.fromDDL("id string, day int")
+    spark.createDataFrame([("old", 1), ("undated", None)], schema).write.partitionBy("day").parquet(table)
+    merge = SteadyMerge(spark, table, schema, "id", "day", lambda batch: None)
+    for rows in ([("a", 1), ("a", 1), ("b", 2), ("old", 1)], [("b", 2), ("c", 3), ("undated", None), ("d", None)]):
+        merge.merge(spark.createDataFrame(rows, schema).repartition(3), len(rows))
+    ids = sorted(r.id for r in spark.read.schema(schema).parquet(table).collect())
+    assert ids == ["a", "a", "b", "c", "d", "old", "undated"]
+    assert len(spark.read.parquet(merge.added).inputFiles()) == 2
