@@ -65,6 +65,22 @@ def test_blocks_that_cannot_win_are_skipped(spark, tmp_path, monkeypatch):
         assert compared[0] == 10 and sum(compared) <= 50  # of 100 pairs of a question and a block
 
 
+def test_equal_questions_are_compared_once(spark, monkeypatch):
+    # Made-up notes and questions for the test.
+    docs = spark.createDataFrame([(i, f"fare rule {i}") for i in range(5)], "doc_id long, body string")
+    qs = spark.createDataFrame([(i, ["Fare 3?", "fare, 3", "rule 4"][i % 3]) for i in range(30)], "prompt_id long, question string")
+    compared, compare = [], operators.compare_blocks
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(operators, "compare_blocks", counted)
+    out = top_k_documents(term_vectors(qs, "prompt_id", "question"), term_vectors(docs, "doc_id", "body"), 1).collect()
+    assert sorted((r.prompt_id, r.doc_id) for r in out) == [(i, [3, 3, 4][i % 3]) for i in range(30)]
+    assert compared == [2]
+
+
 def test_few_documents_and_termless_questions(spark):
     # Made-up notes and questions for the test.
     docs = spark.createDataFrame([(7, "Río y mar"), (3, "...")], "doc_id long, body string")

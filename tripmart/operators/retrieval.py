@@ -9,7 +9,8 @@ document, so joining on terms would shuffle almost all pairs.  Instead documents
 on like subjects are put into one block, and the largest weight of each term in a
 block bounds what any document in it can score.  Each question is first compared
 with its most promising block, then only with blocks that can still reach its k-th
-best score.  A task multiplies one block of questions with one block of documents.
+best score.  A task multiplies a group of questions, part by part, with one block of documents.
+Questions with the same term counts are compared once.
 
 Ties rank by lower document ID, also among documents with score 0.
 """
@@ -27,6 +28,9 @@ TERM_PATTERN = r"[\p{L}\p{N}]+"
 # Vectors in a block, and terms in one matrix product: together they bound a task's memory.
 BLOCK = 1024
 TERMS_AT_ONCE = 4096
+# Questions that meet a block of documents in one task.  Documents are sent once for each such group, and questions are
+# short, so a group is far larger than a block.
+QUESTIONS_AT_ONCE = 65536
 
 
 def terms_of(text: Column) -> Column:
@@ -59,30 +63,37 @@ def _block_search(k: int):
         if questions.empty or documents.empty:
             return pd.DataFrame({"prompt_id": [], "doc_id": [], "score": []})
         documents = documents.sort_values("doc_id", ignore_index=True)
-        q_row, q_terms, q_counts = _entries(questions)
-        d_row, d_terms, d_counts = _entries(documents)
-        q_term, vocabulary = pd.factorize(q_terms)
-        d_term = pd.Index(vocabulary).get_indexer(d_terms)  # -1: no question of the block has the term
-        dots = np.zeros((len(questions), len(documents)))
-        for low in range(0, len(vocabulary), TERMS_AT_ONCE):
-            width = min(TERMS_AT_ONCE, len(vocabulary) - low)
-            q_part, d_part = np.zeros((len(questions), width)), np.zeros((len(documents), width))
-            of_q, of_d = (q_term >= low) & (q_term < low + width), (d_term >= low) & (d_term < low + width)
-            q_part[q_row[of_q], q_term[of_q] - low] = q_counts[of_q]
-            d_part[d_row[of_d], d_term[of_d] - low] = d_counts[of_d]
-            dots += q_part @ d_part.T  # whole numbers, so the order of adding does not matter
-        norms = np.outer(questions["norm"], documents["norm"])
-        scores = np.divide(dots, norms, out=np.zeros_like(dots), where=norms > 0)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]  # stable: ties stay in doc_id order
-        return pd.DataFrame({
-            "prompt_id": np.repeat(questions["prompt_id"].to_numpy(), best.shape[1]),
-            "doc_id": documents["doc_id"].to_numpy()[best.ravel()],
-            "score": np.take_along_axis(scores, best, axis=1).ravel(),
-        })
+        entries = _entries(documents)
+        slices = [questions.iloc[low : low + BLOCK] for low in range(0, len(questions), BLOCK)]
+        return pd.concat([_best(part, documents, entries, k) for part in slices], ignore_index=True)
 
     return search
 
 
+def _best(questions: pd.DataFrame, documents: pd.DataFrame, entries: tuple[np.ndarray, np.ndarray, np.ndarray], k: int) -> pd.DataFrame:
+    """The best ``k`` of ``documents``, whose ``entries`` are given, for each question, by one matrix product."""
+    q_row, q_terms, q_counts = _entries(questions)
+    d_row, d_terms, d_counts = entries
+    q_term, vocabulary = pd.factorize(q_terms)
+    d_term = pd.Index(vocabulary).get_indexer(d_terms)  # -1: no question of the block has the term
+    dots = np.zeros((len(questions), len(documents)))
+    for low in range(0, len(vocabulary), TERMS_AT_ONCE):
+        width = min(TERMS_AT_ONCE, len(vocabulary) - low)
+        q_part, d_part = np.zeros((len(questions), width)), np.zeros((len(documents), width))
+        of_q, of_d = (q_term >= low) & (q_term < low + width), (d_term >= low) & (d_term < low + width)
+        q_part[q_row[of_q], q_term[of_q] - low] = q_counts[of_q]
+        d_part[d_row[of_d], d_term[of_d] - low] = d_counts[of_d]
+        dots += q_part @ d_part.T  # whole numbers, so the order of adding does not matter
+    norms = np.outer(questions["norm"], documents["norm"])
+    scores = np.divide(dots, norms, out=np.zeros_like(dots), where=norms > 0)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :k]  # stable: ties stay in doc_id order
+    return pd.DataFrame({
+        "prompt_id": np.repeat(questions["prompt_id"].to_numpy(), best.shape[1]),
+        "doc_id": documents["doc_id"].to_numpy()[best.ravel()],
+        "score": np.take_along_axis(scores, best, axis=1).ravel(),
+    })
+
+
 def _entries(vectors: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row number, term and count of every entry of the vectors."""
     rows = np.repeat(np.arange(len(vectors)), vectors["terms"].map(len).to_numpy())
@@ -119,6 +130,13 @@ def block_bounds(questions: DataFrame, documents: DataFrame, index: DataFrame) -
     return shares.join(peaks, "term").groupBy("prompt_id", "d_block").agg(reach.alias("bound"))
 
 
+def same_question(questions: DataFrame) -> DataFrame:
+    """``prompt_id`` and ``asked_by``, the lowest id among the questions with the same term counts."""
+    worded = questions.select("prompt_id", F.array_sort(F.map_entries("vector")).alias("entries"))
+    first = worded.groupBy("entries").agg(F.min("prompt_id").alias("asked_by"))
+    return worded.join(first, "entries").select("prompt_id", "asked_by")
+
+
 def compare_blocks(pairs: DataFrame, questions: DataFrame, documents: DataFrame, k: int) -> DataFrame:
     """The best ``k`` documents with a common term in each block that ``pairs`` (``prompt_id``, ``d_block``) names."""
     columns = [F.map_keys("vector").alias("terms"), F.map_values("vector").alias("counts")]
@@ -140,9 +158,11 @@ def top_k_documents(
     """
     # Later steps need the vectors more than once; writing them keeps texts from being tokenised again.
     path = work_dir(questions.sparkSession, "retrieval")
-    questions, documents = _stored(questions, f"{path}/questions"), _stored(documents, f"{path}/documents")
+    everyone, documents = _stored(questions, f"{path}/everyone"), _stored(documents, f"{path}/documents")
+    askers = _stored(same_question(everyone), f"{path}/askers")
+    questions = _stored(everyone.join(askers.select(F.col("asked_by").alias("prompt_id")).distinct(), "prompt_id"), f"{path}/questions")
     asked, total = questions.count(), documents.count()
-    q_block = F.pmod(F.xxhash64("prompt_id"), F.lit(max(1, -(-asked // block)))).cast("int")
+    q_block = F.pmod(F.xxhash64("prompt_id"), F.lit(max(1, -(-asked // QUESTIONS_AT_ONCE)))).cast("int")
     questions = questions.withColumn("q_block", q_block)
     if total <= block:
         pairs = questions.select("prompt_id", F.lit(0).alias("d_block")).distinct()
@@ -164,4 +184,5 @@ def top_k_documents(
     rest = rest.join(found, ["prompt_id", "doc_id"], "left_anti").withColumn("score", F.lit(0.0))
     best = Window.partitionBy("prompt_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
     ranked = found.union(rest).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("prompt_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
+    ranked = ranked.select(F.col("prompt_id").alias("asked_by"), F.col("rank").cast("int").alias("rank"), "doc_id", "score")
+    return askers.join(ranked, "asked_by").select("prompt_id", "rank", "doc_id", "score")
