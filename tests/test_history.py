@@ -31,3 +31,8 @@ def test_months_one_by_one_equal_all_at_once(spark, small_dir, tmp_path):
     assert Counter(spark_rows(steps)) == Counter(spark_rows(once))
     with pytest.raises(ValueError, match="too late"):
         history.extend_history(inputs, str(tmp_path / "steps"), months[:1])
+
+
+def test_months_are_compared_where_their_rows_met(spark, small_dir):
+    versions = history.as_versions(history.monthly_states(TripInputs.read(spark, small_dir)))
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

@@ -20,11 +20,16 @@ HISTORY_COLUMNS = [*INT_TRIPS_COLUMNS, "version", "valid_from", "valid_to"]
 
 
 def monthly_states(inputs: TripInputs, months: Sequence[str] | None = None) -> DataFrame:
-    """int_trips of each month's files alone, with the month as ``valid_from``."""
+    """int_trips of each month's files alone, with the month as ``valid_from``.
+
+    All rows of a trip meet in one task, so that its months can be compared without another shuffle.  The surrogate key
+    follows from the other columns and is added after it.
+    """
     month = file_month("filename")
     staged = inputs.staged if months is None else inputs.staged.where(month.isin(list(months)))
-    keyed = with_trip_id(staged.withColumn("valid_from", month)).drop("payment_type_description")
-    trips = first_row_per_key(keyed, ["valid_from", *TRIP_KEY], ascending_nulls_last(DEDUP_ORDER))
+    paid = staged.withColumns({"valid_from": month, "payment_type": F.coalesce(F.col("payment_type"), F.lit(0))})
+    rows = paid.drop("payment_type_description", "filename").repartition(*TRIP_KEY)
+    trips = with_trip_id(first_row_per_key(rows, ["valid_from", *TRIP_KEY], ascending_nulls_last(DEDUP_ORDER)))
     labelled = lookup_with_default(
         trips,
         inputs.payment_types,
@@ -41,8 +46,8 @@ def as_versions(states: DataFrame) -> DataFrame:
 
     A trip has one state a month at most, so no trip makes a large group.
     """
-    in_order = Window.partitionBy("trip_id").orderBy("valid_from")
-    state = F.struct(*INT_TRIPS_COLUMNS)
+    in_order = Window.partitionBy(*TRIP_KEY).orderBy("valid_from")
+    state = F.struct(*[c for c in INT_TRIPS_COLUMNS if c != "trip_id"])
     changed = states.withColumn("same", state.eqNullSafe(F.lag(state).over(in_order))).where("NOT same").drop("same")
     return changed.withColumns(
         {"version": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)}
@@ -86,7 +91,9 @@ def extend_history(inputs: TripInputs, target: str, months: Sequence[str] | None
             draft = work_dir(spark, "trip_versions")
             versions.write.parquet(draft)
             versions = spark.read.schema(versions.schema).parquet(draft)
-        overwrite_partitions(versions.hint("rebalance", "pickup_date"), target, ["pickup_date"])
+        # The surrogate key does not compress, so it is computed after the rows have moved to their day.
+        moved = with_trip_id(versions.drop("trip_id").hint("rebalance", "pickup_date")).select(*versions.columns)
+        overwrite_partitions(moved, target, ["pickup_date"])
 
 
 def trip_history(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
