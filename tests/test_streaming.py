@@ -46,3 +46,32 @@ def test_small_batches_leave_one_file_of_ids_each(spark, tmp_path):
     ids = sorted(r.id for r in spark.read.schema(schema).parquet(table).collect())
     assert ids == ["a", "a", "b", "c", "d", "old", "undated"]
     assert len(spark.read.parquet(merge.added).inputFiles()) == 2
+
+
+def test_waiting_deliveries_are_merged_at_once(spark, tmp_path):
+    """Deliveries that wait together leave one file for each day, not one each; the first to bring a trip keeps it."""
+
+    def deliver(number, *pickups):  # made up for the test
+        trips = [f"1,{at},2025-03-01 00:00:00,1,1.0,1,N,1,2,1,5.0,0,0,0,0,0,5.0,0" for at in pickups]
+        path = f"landing/yellow/2025/01/yellow_tripdata_2025-01-{number:05}.csv.gz"
+        rows = [(path, dt.datetime(2025, 2, number), i + 1, line) for i, line in enumerate([",".join(YELLOW.names), *trips])]
+        folder = tmp_path / "landing" / f"seq={number}"
+        spark.createDataFrame(rows, landed.LANDED_SCHEMA).coalesce(1).write.parquet(str(folder))
+        for file in folder.glob("*.parquet"):
+            os.utime(file, (1_700_000_000 + number, 1_700_000_000 + number))
+
+    def run():
+        paths = [str(tmp_path / name) for name in ("table", "checkpoint", "failures")]
+        rows = landed.stream_partitioned_load(spark, str(tmp_path / "landing" / "seq=*"), *paths).collect()
+        bad = [(r.path[-12:-7], r.first_bad_line, r.batch_id) for r in spark.read.parquet(paths[-1]).collect()]
+        return sorted((str(r.tpep_pickup_datetime)[8:13], r.filename[-9:-4]) for r in rows), bad
+
+    deliver(1, "2025-01-05 10:00:00", "2025-01-05 10:00:00")
+    deliver(2, "2025-01-05 12:00:00", "yesterday")
+    deliver(3, "2025-01-05 10:00:00", "2025-01-05 11:00:00")
+    loaded = [("05 10", "00001"), ("05 10", "00001"), ("05 11", "00003")]
+    assert run() == (loaded, [("00002", 3, 1)])
+    assert len(list((tmp_path / "table" / "pickup_date=2025-01-05").glob("*.parquet"))) == 1
+    assert run() == (loaded, [("00002", 3, 1)])
+    deliver(4, "2025-01-05 11:00:00", "2025-01-05 12:00:00")
+    assert run() == ([*loaded, ("05 12", "00004")], [("00002", 3, 1)])
