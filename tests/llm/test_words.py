@@ -147,3 +147,13 @@ def test_equal_fingerprints_of_different_phrases(monkeypatch):
     expected = counts()
     monkeypatch.setattr(collocations, "mixed", lambda h: h % np.uint64(5))
     assert counts() == expected
+
+
+def test_fingerprints_travel_in_few_bytes():
+    """Phrases that occur once make up most of what is counted: each takes little more than four bytes, and none gets lost."""
+    once = np.random.default_rng(1).integers(0, 1 << 63, 500_000, np.uint64)
+    rows = collocations.packed(np.concatenate([once, np.repeat(once[:2], [2, 40])]), 3)
+    assert rows.nbytes < 4.2 * len(once)
+    found = [f for group in rows.to_pylist() for f in collocations._frequent_in(3)(pa.table({"prints": [group["prints"]]})).to_pylist()]
+    bits = [int(f) & (collocations.MAP_BITS - 1) for f in once[:2]]
+    assert sorted(f["place"] * 64 + (f["bits"] & (2**64 - 1)).bit_length() - 1 for f in found) == sorted(bits)

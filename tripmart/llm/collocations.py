@@ -2,8 +2,10 @@
 
 Every phrase gets a Rabin-Karp fingerprint: polynomial sums over the text give the hash of any stretch of it
 as a difference.  Only fingerprints are counted across tasks, not phrases.  They are counted by length, since a
-phrase cannot be frequent unless the shorter ones within it are.  What is frequent so far is kept as a map of
-bits with a fixed size.  A bit that is set by chance only lets a phrase through to the next count.
+phrase cannot be frequent unless the shorter ones within it are.  Most phrases occur once, so fingerprints make up
+nearly all of what is shuffled.  They are cut to 44 bits and travel many to a row: 12 bits name the row's group, the
+others take four bytes each.  What is frequent so far is kept as a map of bits with a fixed size.  A bit that is set
+by chance, or two phrases with one fingerprint, only let a phrase through to the next count.
 
 A last pass reads the phrases that are left where they stand in the text.  Each occurrence is compared with the
 first one of its fingerprint, and the texts are counted, so equal fingerprints of different phrases do no harm.
@@ -27,6 +29,10 @@ from tripmart.llm.common import mixed, powers, run_starts, saved, slices, spans,
 #: Bits of the map of frequent fingerprints: 8 MB, whatever the size of the corpus.
 MAP_BITS = 1 << 26
 
+#: Groups that fingerprints are dealt into, and how many of them a task collects before it passes them on.
+GROUPS = 1 << 12
+AT_ONCE = 1 << 22
+
 _BYTE = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 _BASE = 0xD1342543DE82EF95
 _SPACE, _BREAK = 0x20, 0x0A
@@ -98,13 +104,39 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words,
         yield langs, words, _salts(langs), prefix_sums(words.data)
 
 
-def _counter(size: int, shorter: np.ndarray | None) -> Callable:
-    """Counts the fingerprints of phrases of ``size`` words.
+def packed(found: np.ndarray, least: int) -> pa.RecordBatch:
+    """The fingerprints by ``part``, sorted, with the lower 32 bits of each in ``prints``.
+
+    One that occurs more than ``least`` times stands there ``least`` times, which is enough to tell that it is frequent.
+    """
+    found, n = np.unique(found & np.uint64((GROUPS << 32) - 1), return_counts=True)
+    found = np.repeat(found, np.minimum(n, least))
+    part = (found >> np.uint64(32)).astype(np.int32)
+    first = run_starts(part)
+    places = np.append(first, len(found)).astype(np.int32) * 4
+    prints = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(places), pa.py_buffer(found.astype("<u4"))])
+    return pa.RecordBatch.from_arrays([pa.array(part[first]), prints], ["part", "prints"])
+
+
+def _frequent_in(least: int) -> Callable:
+    """The places and bits, in the map, of the fingerprints in one group that occur at least ``least`` times."""
+
+    def find(group: pa.Table) -> pa.Table:
+        found = np.sort(np.frombuffer(b"".join(group["prints"].to_pylist()), "<u4"))
+        first = run_starts(found)
+        often = found[first[np.diff(np.append(first, len(found))) >= least]].astype(np.int64)
+        return pa.table({"place": (often >> 6) & (MAP_BITS // 64 - 1), "bits": np.int64(1) << (often & 63)})
+
+    return find
+
+
+def _counter(size: int, shorter: np.ndarray | None, least: int) -> Callable:
+    """Collects the fingerprints of phrases of ``size`` words, ``packed``.
 
     Given the map of frequent phrases that are one word ``shorter``, only phrases are counted that begin and end with one.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, words, salt, sums in _read(batches):
             first, found = fingerprints(words, salt, size, sums)
             if shorter is not None:
@@ -112,8 +144,18 @@ def _counter(size: int, shorter: np.ndarray | None) -> Callable:
                 good = np.zeros(len(words.start), bool)
                 good[places] = in_map(shorter, parts)
                 found = found[good[first] & good[first + 1]]
-            found, n = np.unique(found, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["fingerprint", "n"])
+            yield found
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
+        for found in collect(batches):
+            waiting.append(found)
+            held += len(found)
+            if held >= AT_ONCE:
+                yield packed(np.concatenate(waiting), least)
+                waiting, held = [], 0
+        if held:
+            yield packed(np.concatenate(waiting), least)
 
     return count
 
@@ -167,10 +209,9 @@ def _rows(lang: pa.Array, phrase: pa.Array, size: int, n: np.ndarray) -> pa.Reco
 
 def _frequent(docs: DataFrame, least: int, count: Callable) -> np.ndarray:
     """The map of the fingerprints that were counted at least ``least`` times."""
-    counts = docs.mapInArrow(count, "fingerprint bigint, n bigint").groupBy("fingerprint").agg(F.sum("n").alias("n"))
-    place = F.shiftrightunsigned("fingerprint", 6).bitwiseAND(F.lit(MAP_BITS // 64 - 1)).alias("place")
-    bit = F.expr("bit_or(shiftleft(1L, cast(fingerprint & 63 as int)))").alias("bits")
-    rows = counts.where(F.col("n") >= least).groupBy(place).agg(bit).toArrow()
+    groups = docs.mapInArrow(count, "part int, prints binary").groupBy("part")
+    found = groups.applyInArrow(_frequent_in(least), "place bigint, bits bigint")
+    rows = found.groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
     bits = np.zeros(MAP_BITS // 64, np.uint64)
     bits[rows["place"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return bits
@@ -184,7 +225,7 @@ def phrase_counts(docs: DataFrame, least: int, longest: int = 4) -> DataFrame:
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     known, shorter = np.zeros(MAP_BITS // 64, np.uint64), None
     for size in range(1, longest + 1):
-        shorter = _frequent(docs, least, _counter(size, shorter))
+        shorter = _frequent(docs, least, _counter(size, shorter, least))
         known |= shorter
     found = docs.mapInArrow(_phrase_reader(longest, known), "lang string, phrase string, words int, n bigint")
     counts = found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
