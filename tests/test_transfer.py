@@ -8,6 +8,8 @@ import hashlib
 import io
 import os
 
+import pandas as pd
+
 from tripmart.operators import copying
 from tripmart.plans import transfer
 from tripmart.sources import fetch
@@ -101,3 +103,14 @@ def test_each_feed_has_its_own_fallback(spark):
     assert len(out) == 3
     assert [out[r].body for r in rows] == ['{"products":[1]}', transfer.FALLBACK_PRODUCTS, None]
     assert [out[r].error is None for r in rows] == [True, False, False]
+
+
+def test_pages_are_passed_on_before_all_are_fetched():
+    """A task holds few pages at a time, however many URLs reach it together."""
+    asked = []
+    urls = pd.DataFrame({"url": [f"page:{i}" for i in range(1000)]})
+    found = fetch.fetch_batches(iter([urls]), lambda url: (200, asked.append(url) or url.upper()))
+    first = next(found)
+    assert len(asked) == len(first) == fetch.PAGES_AT_ONCE
+    pages = pd.concat([first, *found])
+    assert pages["url"].tolist() == urls["url"].tolist() and pages["body"].tolist() == [u.upper() for u in urls["url"]]

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 Fetcher = Callable[[str], tuple[int, str | None]]
 
+# Pages that a task holds before it passes them on: pages may be far larger than their URLs.
+PAGES_AT_ONCE = 100
+
 FETCH_SCHEMA = "url string, status_code int, body string, error string, fetched_at timestamp_ntz, attempts int"
 
 
@@ -59,6 +62,19 @@ def _fetch_one(url: str, fetcher: Fetcher, attempts: int, backoff_s: float) -> t
     return last[0], last[1], error, attempts
 
 
+def fetch_batches(
+    batches: Iterator[pd.DataFrame], fetcher: Fetcher, attempts: int = 3, backoff_s: float = 0.5
+) -> Iterator[pd.DataFrame]:
+    """Fetch the URLs of ``batches`` and pass their pages on, a few at a time."""
+    for batch in batches:
+        for low in range(0, len(batch), PAGES_AT_ONCE):
+            rows = []
+            for url in batch["url"].iloc[low : low + PAGES_AT_ONCE]:
+                status, body, error, tries = _fetch_one(url, fetcher, attempts, backoff_s)
+                rows.append((url, status, body, error, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), tries))
+            yield pd.DataFrame(rows, columns=["url", "status_code", "body", "error", "fetched_at", "attempts"])
+
+
 def fetch_payloads(
     urls: DataFrame,
     fetcher: Fetcher,
@@ -69,12 +85,7 @@ def fetch_payloads(
     """One row per URL of ``urls.url``: status, body (or the fallback when the fetch failed), error."""
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for url in batch["url"].tolist():
-                status, body, error, tries = _fetch_one(url, fetcher, attempts, backoff_s)
-                rows.append((url, status, body, error, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), tries))
-            yield pd.DataFrame(rows, columns=["url", "status_code", "body", "error", "fetched_at", "attempts"])
+        return fetch_batches(batches, fetcher, attempts, backoff_s)
 
     fetched = urls.select("url").mapInPandas(fetch, FETCH_SCHEMA)
     if fallback_body is None:
