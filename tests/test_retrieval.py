@@ -81,6 +81,31 @@ def test_equal_questions_are_compared_once(spark, monkeypatch):
     assert compared == [2]
 
 
+def test_thousands_of_notes_meet_each_question_once(spark, monkeypatch):
+    # Made-up notes: each holds two of 70 words, and longer ones repeat the first.
+    notes = [(i, f"word{i % 70} " * (1 + i // 2500) + f"word{i * 7 % 67}") for i in range(5000)]
+    docs = spark.createDataFrame(notes, "doc_id long, body string")
+    qs = spark.createDataFrame([(i, f"word{i} word{i + 1} word{i}") for i in range(60)], "prompt_id long, question string")
+    compared, compare = [], operators.compare_blocks
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(operators, "compare_blocks", counted)
+    questions, vectors = term_vectors(qs, "prompt_id", "question"), term_vectors(docs, "doc_id", "body")
+    whole = top_k_documents(questions, vectors, 4).collect()
+    assert compared == [60]
+    monkeypatch.setattr(operators, "ENTRIES_AT_ONCE", 3000)  # the same notes in blocks of few entries
+    assert sorted(top_k_documents(questions, vectors, 4).collect()) == sorted(whole) and len(compared) == 3
+
+
+def test_no_documents_give_no_rows(spark):
+    docs = term_vectors(spark.createDataFrame([], "doc_id long, body string"), "doc_id", "body")
+    qs = term_vectors(spark.createDataFrame([(1, "a fare")], "prompt_id long, question string"), "prompt_id", "question")
+    assert top_k_documents(qs, docs).count() == 0
+
+
 def test_few_documents_and_termless_questions(spark):
     # Made-up notes and questions for the test.
     docs = spark.createDataFrame([(7, "Río y mar"), (3, "...")], "doc_id long, body string")

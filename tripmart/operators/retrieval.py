@@ -9,7 +9,7 @@ document, so joining on terms would shuffle almost all pairs.  Instead documents
 on like subjects are put into one block, and the largest weight of each term in a
 block bounds what any document in it can score.  Each question is first compared
 with its most promising block, then only with blocks that can still reach its k-th
-best score.  A task multiplies a group of questions, part by part, with one block of documents.
+best score.  A task compares a large group of questions with one large block of documents, term by term.
 Questions with the same term counts are compared once.
 
 Ties rank by lower document ID, also among documents with score 0.
@@ -18,19 +18,22 @@ Ties rank by lower document ID, also among documents with score 0.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.session import work_dir
 
 TERM_PATTERN = r"[\p{L}\p{N}]+"
-# Vectors in a block, and terms in one matrix product: together they bound a task's memory.
-BLOCK = 1024
-TERMS_AT_ONCE = 4096
-# Questions that meet a block of documents in one task.  Documents are sent once for each such group, and questions are
-# short, so a group is far larger than a block.
-QUESTIONS_AT_ONCE = 65536
+# Documents in a block and questions in a group, which one task compares: together they bound its memory.  Questions are
+# sent once for each block and documents once for each group, so large ones keep the shuffled data small.
+BLOCK = 32768
+QUESTIONS_AT_ONCE = 262144
+# Entries of the vectors in one block or group, so that long texts make more of them.
+ENTRIES_AT_ONCE = 8_000_000
+# A term in at least one of so many documents of a block is kept as a count for every document, which is faster to add.
+COMMON = 4
 
 
 def terms_of(text: Column) -> Column:
@@ -57,47 +60,69 @@ def term_vectors(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _block_search(k: int):
-    """Best ``k`` documents of one document block for each question of one question block."""
-
-    def search(questions: pd.DataFrame, documents: pd.DataFrame) -> pd.DataFrame:
-        if questions.empty or documents.empty:
-            return pd.DataFrame({"prompt_id": [], "doc_id": [], "score": []})
-        documents = documents.sort_values("doc_id", ignore_index=True)
-        entries = _entries(documents)
-        slices = [questions.iloc[low : low + BLOCK] for low in range(0, len(questions), BLOCK)]
-        return pd.concat([_best(part, documents, entries, k) for part in slices], ignore_index=True)
+    """Best ``k`` documents of one block for each question of one group."""
+
+    def search(questions: pa.Table, documents: pa.Table) -> pa.Table:
+        documents = documents.sort_by("doc_id")
+        asked, numbers, counts = _entries(questions)
+        vocabulary = numbers.dictionary
+        terms, held = numbers.indices.to_numpy(), Postings(documents, vocabulary)
+        first = np.searchsorted(asked, np.arange(len(questions) + 1))
+        norms, lengths = _lengths(questions), _lengths(documents)
+        best = np.zeros((len(questions), min(k, len(documents))), dtype=np.int64)
+        scores = np.zeros(best.shape)
+        for row, norm in enumerate(norms):
+            of_row = slice(first[row], first[row + 1])
+            found = held.products(terms[of_row], counts[of_row]) / (norm * lengths)
+            for place in range(best.shape[1]):
+                best[row, place] = top = found.argmax()  # the first of equals, so ties stay in doc_id order
+                scores[row, place], found[top] = found[top], -1.0
+        ids = documents["doc_id"].to_numpy()
+        prompts = np.repeat(questions["prompt_id"].to_numpy(), best.shape[1])
+        return pa.table({"prompt_id": prompts, "doc_id": ids[best.ravel()], "score": scores.ravel()})
 
     return search
 
 
-def _best(questions: pd.DataFrame, documents: pd.DataFrame, entries: tuple[np.ndarray, np.ndarray, np.ndarray], k: int) -> pd.DataFrame:
-    """The best ``k`` of ``documents``, whose ``entries`` are given, for each question, by one matrix product."""
-    q_row, q_terms, q_counts = _entries(questions)
-    d_row, d_terms, d_counts = entries
-    q_term, vocabulary = pd.factorize(q_terms)
-    d_term = pd.Index(vocabulary).get_indexer(d_terms)  # -1: no question of the block has the term
-    dots = np.zeros((len(questions), len(documents)))
-    for low in range(0, len(vocabulary), TERMS_AT_ONCE):
-        width = min(TERMS_AT_ONCE, len(vocabulary) - low)
-        q_part, d_part = np.zeros((len(questions), width)), np.zeros((len(documents), width))
-        of_q, of_d = (q_term >= low) & (q_term < low + width), (d_term >= low) & (d_term < low + width)
-        q_part[q_row[of_q], q_term[of_q] - low] = q_counts[of_q]
-        d_part[d_row[of_d], d_term[of_d] - low] = d_counts[of_d]
-        dots += q_part @ d_part.T  # whole numbers, so the order of adding does not matter
-    norms = np.outer(questions["norm"], documents["norm"])
-    scores = np.divide(dots, norms, out=np.zeros_like(dots), where=norms > 0)
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :k]  # stable: ties stay in doc_id order
-    return pd.DataFrame({
-        "prompt_id": np.repeat(questions["prompt_id"].to_numpy(), best.shape[1]),
-        "doc_id": documents["doc_id"].to_numpy()[best.ravel()],
-        "score": np.take_along_axis(scores, best, axis=1).ravel(),
-    })
-
-
-def _entries(vectors: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _entries(vectors: pa.Table) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
     """Row number, term and count of every entry of the vectors."""
-    rows = np.repeat(np.arange(len(vectors)), vectors["terms"].map(len).to_numpy())
-    return rows, np.concatenate(vectors["terms"].to_list()).astype(object), np.concatenate(vectors["counts"].to_list())
+    terms, counts = vectors["terms"].combine_chunks(), vectors["counts"].combine_chunks()
+    rows = np.repeat(np.arange(len(vectors)), pc.list_value_length(terms).to_numpy(zero_copy_only=False))
+    return rows, terms.flatten().dictionary_encode(), counts.flatten().to_numpy(zero_copy_only=False)
+
+
+def _lengths(vectors: pa.Table) -> np.ndarray:
+    """The norms, 1 for a vector without terms, whose products are all 0."""
+    norms = vectors["norm"].to_numpy()
+    return np.where(norms > 0, norms, 1.0)
+
+
+class Postings:
+    """The documents of a block that hold each term of ``vocabulary``."""
+
+    def __init__(self, documents: pa.Table, vocabulary: pa.Array) -> None:
+        rows, terms, counts = _entries(documents)
+        known = pc.index_in(terms.dictionary, value_set=vocabulary).fill_null(-1).to_numpy(zero_copy_only=False)
+        numbers = known[terms.indices.to_numpy()]
+        order = np.argsort(numbers, kind="stable")
+        order = order[np.searchsorted(numbers[order], 0) :]  # without the terms that no question has
+        self.rows, self.counts, self.documents = rows[order], counts[order].astype(float), len(documents)
+        self.first = np.searchsorted(numbers[order], np.arange(len(vocabulary) + 1))
+        self.common: dict[int, np.ndarray] = {}
+
+    def products(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The inner product of one question with every document: whole numbers, so the order of adding does not matter."""
+        dots = np.zeros(self.documents)
+        for term, count in zip(terms.tolist(), counts.tolist()):
+            held = slice(self.first[term], self.first[term + 1])
+            if (held.stop - held.start) * COMMON < self.documents:
+                dots[self.rows[held]] += count * self.counts[held]
+                continue
+            if term not in self.common:
+                self.common[term] = np.zeros(self.documents)
+                self.common[term][self.rows[held]] = self.counts[held]
+            dots += self.common[term] if count == 1 else count * self.common[term]
+        return dots
 
 
 def postings_of(documents: DataFrame) -> DataFrame:
@@ -130,6 +155,12 @@ def block_bounds(questions: DataFrame, documents: DataFrame, index: DataFrame) -
     return shares.join(peaks, "term").groupBy("prompt_id", "d_block").agg(reach.alias("bound"))
 
 
+def parts_of(vectors: DataFrame, most: int) -> int:
+    """How many parts of at most ``most`` vectors, and of few enough entries, ``vectors`` make on average."""
+    rows, entries = vectors.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("vector")), F.lit(0))).first()
+    return max(1, -(-rows // most), -(-entries // ENTRIES_AT_ONCE))
+
+
 def same_question(questions: DataFrame) -> DataFrame:
     """``prompt_id`` and ``asked_by``, the lowest id among the questions with the same term counts."""
     worded = questions.select("prompt_id", F.array_sort(F.map_entries("vector")).alias("entries"))
@@ -144,7 +175,7 @@ def compare_blocks(pairs: DataFrame, questions: DataFrame, documents: DataFrame,
     wanted = q.select(F.col("q_block").alias("asking"), F.col("d_block").alias("place")).distinct()
     d = documents.join(wanted, F.col("d_block") == F.col("place")).select("doc_id", "norm", "asking", "place", *columns)
     groups = q.groupBy("q_block", "d_block").cogroup(d.groupBy("asking", "place"))
-    return groups.applyInPandas(_block_search(k), "prompt_id long, doc_id long, score double").where("score > 0")
+    return groups.applyInArrow(_block_search(k), "prompt_id long, doc_id long, score double").where("score > 0")
 
 
 def top_k_documents(
@@ -152,8 +183,8 @@ def top_k_documents(
 ) -> DataFrame:
     """For each question vector, its ``k`` best documents: (prompt_id, rank, doc_id, score).
 
-    ``questions`` has (prompt_id, vector, norm); ``documents`` (doc_id, vector, norm).  ``block`` is the mean number of
-    vectors in a block; it changes the size of the tasks, never the result.  ``index`` may give the documents' postings
+    ``questions`` has (prompt_id, vector, norm); ``documents`` (doc_id, vector, norm).  ``block`` is the most
+    vectors in a block on average; it changes the size of the tasks, never the result.  ``index`` may give the documents' postings
     (``term``, ``doc_id``, ``weight``, ``documents``), which are computed otherwise.
     """
     # Later steps need the vectors more than once; writing them keeps texts from being tokenised again.
@@ -161,15 +192,15 @@ def top_k_documents(
     everyone, documents = _stored(questions, f"{path}/everyone"), _stored(documents, f"{path}/documents")
     askers = _stored(same_question(everyone), f"{path}/askers")
     questions = _stored(everyone.join(askers.select(F.col("asked_by").alias("prompt_id")).distinct(), "prompt_id"), f"{path}/questions")
-    asked, total = questions.count(), documents.count()
-    q_block = F.pmod(F.xxhash64("prompt_id"), F.lit(max(1, -(-asked // QUESTIONS_AT_ONCE)))).cast("int")
+    blocks = parts_of(documents, block)
+    q_block = F.pmod(F.xxhash64("prompt_id"), F.lit(parts_of(questions, QUESTIONS_AT_ONCE))).cast("int")
     questions = questions.withColumn("q_block", q_block)
-    if total <= block:
+    if blocks == 1:
         pairs = questions.select("prompt_id", F.lit(0).alias("d_block")).distinct()
         found = compare_blocks(pairs, questions, documents.withColumn("d_block", F.lit(0)), k)
     else:
         index = _stored(postings_of(documents), f"{path}/postings") if index is None else index
-        documents = _stored(by_subject(documents, index, -(-total // block), total), f"{path}/blocks")
+        documents = _stored(by_subject(documents, index, blocks, documents.count()), f"{path}/blocks")
         bounds = _stored(block_bounds(questions, documents, index), f"{path}/bounds")
         first = bounds.groupBy("prompt_id").agg(F.max_by("d_block", F.struct("bound", "d_block")).alias("d_block"))
         found = _stored(compare_blocks(first, questions, documents, k), f"{path}/first")
