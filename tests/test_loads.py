@@ -75,6 +75,14 @@ def test_loading_a_file_again_adds_nothing(spark, small_dir, tmp_path):
     assert spark.read.parquet(target).count() == n
 
 
+def test_one_file_is_worked_on_by_several_tasks(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(f"{small_dir}/yellow_trips.parquet")
+    name = loads.monthly_files(raw)[0]
+    rows = raw.where(F.col("filename") == name).coalesce(1)
+    assert loads.load_file(rows, YELLOW, str(tmp_path / "raw"), str(tmp_path / "staging")) == rows.count()
+    assert len(list((tmp_path / "staging").glob("part-*.parquet"))) > 1
+
+
 def test_twins_in_one_file_both_land_and_resends_are_skipped(spark, tmp_path):
     # Made-up rows: two identical rows in January and the same row re-sent in February.
     row = ("1", "2024-01-05 10:00:00", "2024-01-05 10:10:00", 1, 1.5, "1", "N", "1", "23", 1, 7.0)
